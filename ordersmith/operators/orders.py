@@ -41,6 +41,7 @@ from ordersmith.functions import (
 )
 from ordersmith.functions.money import BASE_CURRENCY
 from ordersmith.operators import rates as rates_ops
+from ordersmith.operators.joins import spread_join
 from ordersmith.schemas import ORDER_TEXT_COLUMNS, RAW_ORDERS
 from ordersmith.sources.raw import require_columns
 
@@ -79,15 +80,8 @@ def parse_orders(raw: DataFrame) -> DataFrame:
     })
 
 
-def _spread_key(value: Column, spread: Column) -> dict[str, Column]:
-    return {"_k_ok": value.isNotNull(), "_k": F.coalesce(value, spread)}
-
-
 def _lookup_join(left: DataFrame, value: Column, right: DataFrame, right_value: str, spread: Column) -> DataFrame:
-    """Left join on ``value`` where unusable (null) keys are spread instead of co-located."""
-    keyed_left = left.withColumns(_spread_key(value, spread))
-    keyed_right = right.withColumn("_k_ok", F.lit(True)).withColumnRenamed(right_value, "_k")
-    return keyed_left.join(keyed_right, ["_k_ok", "_k"], "left").drop("_k_ok", "_k")
+    return spread_join(left, value, right, right_value, "left", spread)
 
 
 def duplicate_ids(parsed: DataFrame) -> DataFrame:
