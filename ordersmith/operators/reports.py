@@ -68,8 +68,12 @@ def clv_by_cohort(report: DataFrame) -> DataFrame:
 
 def top_customers(report: DataFrame, n: int = 100) -> DataFrame:
     """The first ``n`` report rows in report order, ranked 1..n (a top-k, not a full sort)."""
-    top = report.orderBy(F.col("historical_lifetime_value_usd").desc(), F.col("customer_id").asc()).limit(n)
-    w = Window.orderBy(F.col("historical_lifetime_value_usd").desc(), F.col("customer_id").asc())
+    order = [
+        F.col("historical_lifetime_value_usd").desc(), F.col("customer_id").asc(),
+        F.col("full_name").asc_nulls_first(), F.col("customer_cohort").asc_nulls_first(),
+    ]
+    top = report.orderBy(*order).limit(n)
+    w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("bigint").alias("rank"), *CLV_COLUMNS).orderBy("rank")
 
 
