@@ -34,6 +34,7 @@ from ordersmith.sources.raw import (
     specs_in_folder,
 )
 from ordersmith.sources.warehouse import Warehouse
+from ordersmith.streaming import intake
 
 
 def snapshot(spark: SparkSession, tables_dir: str) -> Snapshot:
@@ -539,6 +540,33 @@ def heavy_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.heavy_customers(snapshot(spark, tables_dir).orders)
 
 
+# ------------------------------------------------------------------ streaming
+def run_order_intake(spark: SparkSession, tables_dir: str) -> "intake.OrderIntake":
+    """Stream the raw orders through the intake (everything available now) and return its state."""
+    snap = snapshot(spark, tables_dir)
+    work = new_work_dir(spark, "intake")
+    known = intake.stage_static_customers(customer_ops.clean_customers(snap.customers), work)
+    state = intake.OrderIntake(spark, work, known, rate_ops.lookup_side(snap.rates))
+    stream = intake.raw_order_stream(spark, intake.single_file_pattern(f"{tables_dir.rstrip('/')}/raw_orders.parquet"))
+    intake.run_intake(stream, state, f"{work}/checkpoint")
+    return state
+
+
+def stream_order_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid orders after the whole order stream has been processed."""
+    return run_order_intake(spark, tables_dir).valid_orders()
+
+
+def stream_reject_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected orders per arrival hour and reason, maintained from the order stream."""
+    return run_order_intake(spark, tables_dir).reject_counts_hourly()
+
+
+def stream_usd_revenue_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed USD revenue per order day, maintained from the order stream."""
+    return run_order_intake(spark, tables_dir).usd_revenue_daily()
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
