@@ -132,3 +132,47 @@ def incremental_extract(raw_orders: DataFrame, run_log: DataFrame) -> DataFrame:
     if mark is None:
         return orders.select(*cols)
     return orders.filter(F.col("ingested_at") > F.lit(mark).cast("timestamp")).select(*cols)
+
+
+QUARANTINED_ORDER_SCHEMA = (
+    "order_id string, customer_id string, order_date string, total_amount string, currency string, status string"
+)
+
+
+def quarantined_versions(quarantine: DataFrame) -> DataFrame:
+    """Distinct raw order versions held in the quarantine, with how often and when last quarantined.
+
+    ``record_json`` is parsed back to the raw texts (numbers and bare ``NaN``
+    tokens of older rows come back as their text).  The same version
+    quarantined by several runs becomes one row.
+    """
+    raw = F.from_json(F.col("record_json"), QUARANTINED_ORDER_SCHEMA, {"allowNonNumericNumbers": "true"})
+    parsed = quarantine.filter(F.col("record_type") == F.lit("order")).select(
+        "quarantine_id", "run_id", "rejection_reason", "created_at", raw.alias("r")
+    ).select("quarantine_id", "run_id", "rejection_reason", "created_at", "r.*")
+    last = F.max(F.struct("created_at", "quarantine_id", "run_id", "rejection_reason"))
+    return parsed.groupBy(*ORDER_TEXT_COLUMNS).agg(F.count(F.lit(1)).alias("times_quarantined"), last.alias("_last")).select(
+        F.col("_last.quarantine_id").alias("_src_seq"), *ORDER_TEXT_COLUMNS, "times_quarantined",
+        F.col("_last.run_id").alias("last_run_id"), F.col("_last.rejection_reason").alias("last_reason"),
+    )
+
+
+def quarantine_replay(quarantine: DataFrame, known_customers: DataFrame, raw_rates: DataFrame, facts: DataFrame) -> DataFrame:
+    """Re-check every quarantined order version against today's customers and rates.
+
+    Each distinct version is classified by the same nine rules (duplicates are
+    judged among the quarantined versions), ``would_pass`` marks those that a
+    rerun would now accept, and ``already_loaded`` those whose id is already a
+    stored fact.
+    """
+    from ordersmith.operators.orders import classify
+
+    versions = quarantined_versions(quarantine)
+    classified = classify(versions, raw_rates, known_customers)
+    stored = facts.select(F.col("order_id").alias("_oid")).distinct().withColumn("already_loaded", F.lit(True))
+    return classified.join(stored, "_oid", "left").select(
+        "order_id", F.col("_src_seq").alias("last_quarantine_id"), "last_run_id", "last_reason", "times_quarantined",
+        F.col("rejection_reason").alias("current_reason"),
+        F.col("rejection_reason").isNull().alias("would_pass"),
+        F.coalesce(F.col("already_loaded"), F.lit(False)).alias("already_loaded"),
+    )

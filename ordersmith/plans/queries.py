@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ordersmith import functions as fn
 from ordersmith import schemas as S
-from ordersmith.operators import audit, profiling, quality, reports, sketches
+from ordersmith.operators import audit, identity, models, profiling, quality, reports, sketches
 from ordersmith.operators import customers as customer_ops
 from ordersmith.operators import orders as order_ops
 from ordersmith.operators import rates as rate_ops
@@ -540,6 +540,31 @@ def heavy_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.heavy_customers(snapshot(spark, tables_dir).orders)
 
 
+# ------------------------------------------------------------------ identity
+def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of clean customers linked by a shared email or phone."""
+    return identity.identity_clusters(clean_customers(spark, tables_dir))
+
+
+def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined order versions re-checked against today's customers and rates."""
+    snap = snapshot(spark, tables_dir)
+    return quality.quarantine_replay(
+        _quarantine(spark, tables_dir), customer_ops.clean_customers(snap.customers), snap.rates, _facts(spark, tables_dir)
+    )
+
+
+# ------------------------------------------------------------------ learned and forecast values
+def completion_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each open valid order ends COMPLETED (logistic regression on stored facts)."""
+    return models.completion_propensity(_facts(spark, tables_dir), clean_orders(spark, tables_dir)).predictions
+
+
+def customer_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed USD value each stored customer is expected to bring in the next 90 days."""
+    return models.customer_value_forecast(_dim(spark, tables_dir), _facts(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ streaming
 def run_order_intake(spark: SparkSession, tables_dir: str) -> "intake.OrderIntake":
     """Stream the raw orders through the intake (everything available now) and return its state."""
