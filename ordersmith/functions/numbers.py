@@ -22,6 +22,8 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # database's text-to-real cast reads it ("12abc" -> 12, "abc" -> 0).
 _LEADING_NUMBER_PATTERN = r"^[ \t\n\r\f\x0b]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)"
 
+# Up to 18 digits always fits a 64-bit integer.
+_PLAIN_ID_PATTERN = r"^[+-]?[0-9]{1,18}$"
 _LONG_MIN = -(2**63)
 _LONG_MAX = 2**63 - 1
 _ID_DECIMAL = "decimal(38,18)"
@@ -51,17 +53,22 @@ def parse_integer_id(col: Column) -> Column:
     """An integer id: a number without fractional part within 64-bit range.
 
     ``007`` and ``7.0`` give 7; ``1.5``, ``ORD-1`` and a 20-digit value give null.
+    Plain digit strings (the common case) are cast directly; only fractions,
+    exponents and 19-digit values go through the exact decimal path.
     """
+    s = strip(col)
     d = _parse_decimal(col)
     ok = (d == F.floor(d)) & d.between(F.lit(_LONG_MIN), F.lit(_LONG_MAX))
-    return F.when(ok, d.try_cast("bigint"))
+    return F.when(s.rlike(_PLAIN_ID_PATTERN), s.try_cast("bigint")).otherwise(F.when(ok, d.try_cast("bigint")))
 
 
 def parse_truncated_id(col: Column) -> Column:
     """A number truncated toward zero to a 64-bit integer (12.7 -> 12), else null."""
+    s = strip(col)
     d = _parse_decimal(col)
     t = F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
-    return F.when(t.between(F.lit(_LONG_MIN), F.lit(_LONG_MAX)), t.try_cast("bigint"))
+    slow = F.when(t.between(F.lit(_LONG_MIN), F.lit(_LONG_MAX)), t.try_cast("bigint"))
+    return F.when(s.rlike(_PLAIN_ID_PATTERN), s.try_cast("bigint")).otherwise(slow)
 
 
 def leading_number(col: Column) -> Column:
