@@ -21,7 +21,7 @@ from ordersmith.functions import (
     utc_day,
 )
 from ordersmith.schemas import RAW_CUSTOMERS
-from ordersmith.sources.raw import require_columns
+from ordersmith.sources.raw import require_columns, with_scan_parallelism
 
 CLEAN_COLUMNS = ("customer_id", "full_name", "email", "phone", "signup_date")
 
@@ -35,7 +35,7 @@ def _tie_breakers(raw: DataFrame) -> list:
 
 def parsed_customers(raw: DataFrame) -> DataFrame:
     """Raw records with the parsed id (truncated toward zero) and signup instant."""
-    return raw.withColumns({
+    return with_scan_parallelism(raw).withColumns({
         "_customer_key": parse_truncated_id(F.col("customer_id")),
         "_signup_at": parse_instant(F.col("signup_date")),
     })

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordersmith.functions import normalize_currency, parse_day, parse_double
 from ordersmith.schemas import EXCHANGE_RATES
-from ordersmith.sources.raw import require_columns
+from ordersmith.sources.raw import require_columns, with_scan_parallelism
 
 # About 40 bytes per key: 2 million keys stay under 100 MB per executor.
 BROADCAST_MAX_KEYS = 2_000_000
@@ -28,7 +28,7 @@ class DuplicateRateKeysError(ValueError):
 def usable_rates(raw: DataFrame) -> DataFrame:
     """Rows with an instant date, a non-empty currency and a rate above 0 (keys may repeat)."""
     require_columns(raw, EXCHANGE_RATES)
-    parsed = raw.select(
+    parsed = with_scan_parallelism(raw).select(
         parse_day(F.col("date")).alias("rate_date"),
         normalize_currency(F.col("currency")).alias("currency_key"),
         parse_double(F.col("rate_to_usd")).alias("rate"),

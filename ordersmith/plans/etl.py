@@ -32,7 +32,7 @@ from ordersmith.operators import customers as customer_ops
 from ordersmith.operators import orders as order_ops
 from ordersmith.operators import rates as rate_ops
 from ordersmith.operators.upserts import upsert
-from ordersmith.sources.raw import SourceSpec, Snapshot, extract_snapshot
+from ordersmith.sources.raw import SourceSpec, Snapshot, extract_snapshot, require_columns
 from ordersmith.sources.warehouse import RunIdError, Warehouse, check_run_id, conform
 
 ERROR_TEXT_LIMIT = 2000
@@ -258,7 +258,8 @@ def etl_run(
         snapshot = extract_snapshot(spark, sources, check=False)
         source_customers = _source_count(snapshot.customers)
         source_orders = _source_count(snapshot.orders)
-        snapshot = extract_snapshot(spark, sources, check=True)
+        for name in (S.RAW_CUSTOMERS, S.RAW_ORDERS, S.EXCHANGE_RATES):
+            require_columns(snapshot.relation(name), name)
         batch = build_batch(snapshot, staging_dir(warehouse, run_id), check_known_customers)
     except Exception as exc:
         log_failure(warehouse, run_id, started, clock(), source_customers, source_orders, exc)

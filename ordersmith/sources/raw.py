@@ -105,9 +105,9 @@ def require_columns(df: DataFrame, name: str) -> DataFrame:
 def with_scan_parallelism(df: DataFrame) -> DataFrame:
     """Spread a source that arrives in fewer partitions than the cluster has cores.
 
-    Large sources already come in many file splits and pass through untouched;
-    a small source in one unsplittable file (one Parquet row group) would
-    otherwise be parsed by a single task.
+    Applied right before per-row parsing.  Large sources already come in many
+    file splits and pass through untouched; a small source in one unsplittable
+    file (one Parquet row group) would otherwise be parsed by a single task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
@@ -118,9 +118,7 @@ def with_scan_parallelism(df: DataFrame) -> DataFrame:
 def read_source(spark: SparkSession, name: str, spec: SourceSpec, check: bool = True) -> DataFrame:
     """Read one raw source as text columns, optionally enforcing its contract."""
     df = as_text(_load(spark, name, spec), name)
-    if check:
-        require_columns(df, name)
-    return with_scan_parallelism(df)
+    return require_columns(df, name) if check else df
 
 
 def extract_snapshot(spark: SparkSession, specs: dict[str, SourceSpec], check: bool = True) -> Snapshot:
