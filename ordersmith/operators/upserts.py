@@ -34,26 +34,30 @@ def change_counts(target: DataFrame, batch: DataFrame, key: str, columns: list[s
 
     A key is ``update`` when any stored row of it differs from the batch row in
     any column (null equal to null, doubles compared exactly), else ``unchanged``.
+    Stored rows are first reduced to their distinct versions per key (partial
+    aggregation, so a key stored many times costs one row per version), then
+    one full outer join with the batch classifies every key; the batch is read once.
     """
-    b = batch.select(key, F.struct(*[F.col(c) for c in columns]).alias("_b"))
-    t = target.select(key, F.struct(*[F.col(c) for c in columns]).alias("_t"))
-    stored = (
-        t.join(b, key, "left")
+    stored = target.select(key, F.struct(*[F.col(c) for c in columns]).alias("_t")).distinct()
+    incoming = batch.select(key, F.struct(*[F.col(c) for c in columns]).alias("_b"))
+    per_key = (
+        stored.withColumn("_st", F.lit(True))
+        .join(incoming.withColumn("_in", F.lit(True)), key, "full")
         .groupBy(key)
         .agg(
-            F.max(F.col("_b").isNotNull()).alias("_in_batch"),
-            F.max(F.col("_b").isNotNull() & ~F.col("_t").eqNullSafe(F.col("_b"))).alias("_differs"),
+            F.max("_st").alias("_stored"),
+            F.max("_in").alias("_in_batch"),
+            F.max(F.col("_st") & F.col("_in") & ~F.col("_t").eqNullSafe(F.col("_b"))).alias("_differs"),
         )
     )
-    kinds = stored.select(
-        F.when(~F.col("_in_batch"), F.lit("keep"))
+    kind = (
+        F.when(F.col("_stored").isNull(), F.lit("insert"))
+        .when(F.col("_in_batch").isNull(), F.lit("keep"))
         .when(F.col("_differs"), F.lit("update"))
-        .otherwise(F.lit("unchanged")).alias("change_kind")
+        .otherwise(F.lit("unchanged"))
     )
-    inserts = b.join(t.select(key), key, "left_anti").select(F.lit("insert").alias("change_kind"))
-    counted = kinds.unionByName(inserts).groupBy("change_kind").agg(F.count(F.lit(1)).alias("n"))
-    spark = target.sparkSession
-    order = spark.createDataFrame(
+    counted = per_key.groupBy(kind.alias("change_kind")).agg(F.count(F.lit(1)).alias("n"))
+    order = target.sparkSession.createDataFrame(
         [("insert", 1), ("update", 2), ("unchanged", 3), ("keep", 4)], "change_kind string, _pos int"
     )
     return (
