@@ -80,7 +80,8 @@ def parse_orders(raw: DataFrame) -> DataFrame:
     })
 
 
-def _lookup_join(left: DataFrame, value: Column, right: DataFrame, right_value: str, spread: Column) -> DataFrame:
+def lookup_join(left: DataFrame, value: Column, right: DataFrame, right_value: str, spread: Column) -> DataFrame:
+    """Left lookup join on ``value`` with unusable keys spread over tasks."""
     return spread_join(left, value, right, right_value, "left", spread)
 
 
@@ -131,10 +132,10 @@ def classify(
     """
     parsed = parse_orders(raw_orders)
     spread = _spread(parsed)
-    out = _lookup_join(parsed, F.col("_oid"), duplicate_ids(parsed), "_oid", spread)
+    out = lookup_join(parsed, F.col("_oid"), duplicate_ids(parsed), "_oid", spread)
     if known_customers is not None:
         known = known_customers.select(F.col("customer_id").alias("_known_id"), F.lit(True).alias("_known"))
-        out = _lookup_join(out, F.col("_cid"), known, "_known_id", spread)
+        out = lookup_join(out, F.col("_cid"), known, "_known_id", spread)
     side = rate_side if rate_side is not None else rates_ops.lookup_side(raw_rates)
     out = out.join(side, ["_day", "_cur"], "left")
     return out.withColumn("rejection_reason", reason_column(known_customers is not None))

@@ -55,15 +55,15 @@ def duplicate_order_conflicts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def fx_revision_audit(facts: DataFrame, rates: DataFrame) -> DataFrame:
+def fx_revision_audit(facts: DataFrame, rate_side: DataFrame) -> DataFrame:
     """Stored non-USD facts whose rate differs from today's exact-day rate, or has none.
 
-    ``rates`` is the prepared (rate_date, currency_key, rate) table, bounded by
-    calendar x currencies, so it is broadcast.
+    ``rate_side`` is the checked lookup side of the prepared rates
+    (``_day, _cur, _rate``), broadcast only when its measured key count allows.
     """
-    side = F.broadcast(rates.select(
-        F.col("rate_date").alias("order_date"), F.col("currency_key").alias("currency"), F.col("rate").alias("current_rate")
-    ))
+    side = rate_side.select(
+        F.col("_day").alias("order_date"), F.col("_cur").alias("currency"), F.col("_rate").alias("current_rate")
+    )
     j = facts.filter(F.col("currency") != F.lit(BASE_CURRENCY)).join(side, ["order_date", "currency"], "left")
     differs = F.abs(F.col("exchange_rate_used") - F.col("current_rate")) > F.lit(RATE_TOLERANCE) * F.abs(F.col("current_rate"))
     return j.filter(F.col("current_rate").isNull() | differs).select(

@@ -267,8 +267,15 @@ def _run(spark: SparkSession, tables_dir: str, **kwargs) -> tuple[Warehouse, etl
 
 
 def etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One whole run on a fresh warehouse root over the delivered tables; its summary row."""
-    _, summary = _run(spark, tables_dir)
+    """One whole run on a fresh warehouse root over the delivered tables; its summary row.
+
+    A failed run has logged its ``failed`` row and published nothing; it
+    reports no summary row.
+    """
+    try:
+        _, summary = _run(spark, tables_dir)
+    except (ValueError, FileNotFoundError):
+        summary = None
     return etl.summary_frame(spark, summary)
 
 
@@ -495,8 +502,8 @@ def duplicate_order_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def fx_revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rates = rate_ops.valid_rates(snapshot(spark, tables_dir).rates)
-    return quality.fx_revision_audit(_facts(spark, tables_dir), rates)
+    side = rate_ops.lookup_side(snapshot(spark, tables_dir).rates)
+    return quality.fx_revision_audit(_facts(spark, tables_dir), side)
 
 
 def facts_not_in_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ class OrderIntake:
         """Rules 1, 2 and 4-9 (rule 3 needs the history and is applied afterwards)."""
         parsed = order_ops.parse_orders(batch).withColumn("_copies", F.lit(None).cast("bigint"))
         known = self.known_customers.select(F.col("customer_id").alias("_known_id"), F.lit(True).alias("_known"))
-        joined = order_ops._lookup_join(parsed, F.col("_cid"), known, "_known_id", F.col("_src_seq"))
+        joined = order_ops.lookup_join(parsed, F.col("_cid"), known, "_known_id", F.col("_src_seq"))
         joined = joined.join(self.rate_side, ["_day", "_cur"], "left")
         return joined.withColumn("_base_reason", order_ops.reason_column(True))
 
