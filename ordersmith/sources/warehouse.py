@@ -114,7 +114,7 @@ class Warehouse:
         return self.written_run_log().filter(F.col("status") == "success").select("run_id", "finished_at")
 
     def published_run(self) -> str | None:
-        """The latest successful run written under this root (one tiny driver lookup)."""
+        """The latest successful run written under this root (one small lookup)."""
         row = (
             self.successful_runs()
             .orderBy(F.col("finished_at").desc_nulls_last(), F.col("run_id").desc())

@@ -122,8 +122,8 @@ def test_error_text_is_truncated(spark):
 
 @pytest.mark.parametrize("stop_after", ["dim_customers", "fct_orders", "etl_quarantine"])
 def test_stopped_load_publishes_nothing_and_rerun_matches(spark, small_sources, stop_after):
-    reference = Warehouse(spark, new_work_dir(spark, "wh"))
-    etl.etl_run(reference, small_sources, run_id="ok", clock=_clock())
+    uninterrupted = Warehouse(spark, new_work_dir(spark, "wh"))
+    etl.etl_run(uninterrupted, small_sources, run_id="ok", clock=_clock())
 
     wh = Warehouse(spark, new_work_dir(spark, "wh"))
 
@@ -137,9 +137,9 @@ def test_stopped_load_publishes_nothing_and_rerun_matches(spark, small_sources,
     assert wh.dim_customers().count() == 0 and wh.quarantine().count() == 0
     summary = etl.etl_run(wh, small_sources, run_id=str(uuid.uuid4()), clock=_clock())
     assert summary.orders_upserted == 2
-    assert _contents(wh) == _contents(reference)
+    assert _contents(wh) == _contents(uninterrupted)
     assert sorted(r["record_key"] for r in wh.quarantine().collect()) == sorted(
-        r["record_key"] for r in reference.quarantine().collect()
+        r["record_key"] for r in uninterrupted.quarantine().collect()
     )
 
 
