@@ -68,10 +68,21 @@ def with_status(raw: DataFrame) -> DataFrame:
     return raw if "status" in raw.columns else raw.withColumn("status", F.lit(None).cast("string"))
 
 
+def with_row_ids(raw: DataFrame) -> DataFrame:
+    """Orders keep their extract position ``_src_seq``; an extract without one gets row ids.
+
+    The ids are assigned once per read (``monotonically_increasing_id`` over the
+    file splits), and a run stages the classified rows, so they stay fixed for it.
+    """
+    if "_src_seq" in raw.columns:
+        return raw
+    return raw.withColumn("_src_seq", F.monotonically_increasing_id())
+
+
 def parse_orders(raw: DataFrame) -> DataFrame:
     """Raw rows plus parsed helper columns ``_oid, _cid, _day, _amount, _cur``."""
     require_columns(raw, RAW_ORDERS)
-    return with_status(with_scan_parallelism(raw)).withColumns({
+    return with_status(with_scan_parallelism(with_row_ids(raw))).withColumns({
         "_oid": parse_integer_id(F.col("order_id")),
         "_cid": parse_integer_id(F.col("customer_id")),
         "_day": parse_day(F.col("order_date")),
@@ -94,12 +105,6 @@ def duplicate_ids(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _spread(parsed: DataFrame) -> Column:
-    if "_src_seq" in parsed.columns:
-        return F.col("_src_seq")
-    return F.xxhash64(*[F.col(c) for c in ORDER_TEXT_COLUMNS])
-
-
 def reason_column(customer_rule: bool) -> Column:
     """The first broken rule, in precedence order, else null."""
     chain = (
@@ -131,7 +136,7 @@ def classify(
     ``rate_side`` may be given when the rates were already checked.
     """
     parsed = parse_orders(raw_orders)
-    spread = _spread(parsed)
+    spread = F.col("_src_seq")
     out = lookup_join(parsed, F.col("_oid"), duplicate_ids(parsed), "_oid", spread)
     if known_customers is not None:
         known = known_customers.select(F.col("customer_id").alias("_known_id"), F.lit(True).alias("_known"))

@@ -178,3 +178,29 @@ def test_change_preview_counts(spark):
     batch = spark.createDataFrame([(1, "a"), (2, "B"), (3, None), (5, "n")], "k bigint, v string")
     out = [(r["change_kind"], r["n"]) for r in change_counts(target, batch, "k", ["v"]).collect()]
     assert out == [("insert", 1), ("update", 1), ("unchanged", 2), ("keep", 1)]
+
+
+def test_csv_sources_without_sequence_column(spark):
+    folder = new_work_dir(spark, "csv-sources")
+    # Made-up extract rows for the test, written as CSV text without a sequence column.
+    spark.createDataFrame([("1", "Ann", " A@X.COM", "+1 555", "2023-01-01"), ("1.0", "Ann B", None, None, "2023-02-01")],
+                          "customer_id string, full_name string, email string, phone string, signup_date string") \
+        .write.option("header", "true").csv(f"{folder}/customers")
+    spark.createDataFrame([("007", "1", "2023-03-01", "12.50", " usd", "COMPLETED"), ("8", "2", "2023-03-01", "1", "USD", None)],
+                          "order_id string, customer_id string, order_date string, total_amount string, currency string, "
+                          "status string").write.option("header", "true").csv(f"{folder}/orders")
+    spark.createDataFrame([("2023-03-01", "EUR", "1.1")], "date string, currency string, rate_to_usd string") \
+        .write.option("header", "true").csv(f"{folder}/rates")
+    specs = {
+        S.RAW_CUSTOMERS: SourceSpec(f"{folder}/customers", "csv"),
+        S.RAW_ORDERS: SourceSpec(f"{folder}/orders", "csv"),
+        S.EXCHANGE_RATES: SourceSpec(f"{folder}/rates", "csv"),
+    }
+    wh = Warehouse(spark, new_work_dir(spark, "wh"))
+    summary = etl.etl_run(wh, specs, run_id="csv-1", clock=_clock())
+    assert (summary.customers_upserted, summary.orders_upserted, summary.rejected_orders) == (1, 1, 1)
+    dim = wh.dim_customers().collect()
+    assert [(r["customer_id"], r["full_name"], r["email"]) for r in dim] == [(1, "Ann B", "unknown@domain.com")]
+    fact = wh.fct_orders().collect()[0]
+    assert (fact["order_id"], fact["currency"], fact["usd_amount"]) == (7, "USD", 12.5)
+    assert [r["record_key"] for r in wh.quarantine().collect()] == ["8"]
