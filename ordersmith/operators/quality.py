@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordersmith.functions import utc_day
 from ordersmith.functions.money import BASE_CURRENCY
-from ordersmith.operators.orders import REASONS, fx_lookup
+from ordersmith.operators.orders import REASONS, classify, fx_lookup, with_status
 from ordersmith.schemas import ORDER_TEXT_COLUMNS
 
 MISSING_RATE = REASONS[8]
@@ -124,8 +124,6 @@ def incremental_extract(raw_orders: DataFrame, run_log: DataFrame) -> DataFrame:
     The watermark becomes a literal, so the filter is pushed to the Parquet
     scan and row groups entirely before it are skipped.
     """
-    from ordersmith.operators.orders import with_status
-
     mark = watermark(run_log)
     cols = ["_src_seq", *ORDER_TEXT_COLUMNS, "ingested_at"]
     orders = with_status(raw_orders)
@@ -165,8 +163,6 @@ def quarantine_replay(quarantine: DataFrame, known_customers: DataFrame, raw_rat
     rerun would now accept, and ``already_loaded`` those whose id is already a
     stored fact.
     """
-    from ordersmith.operators.orders import classify
-
     versions = quarantined_versions(quarantine)
     classified = classify(versions, raw_rates, known_customers)
     stored = facts.select(F.col("order_id").alias("_oid")).distinct().withColumn("already_loaded", F.lit(True))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordersmith.functions import month_label
+from ordersmith.functions import month_label, utc_day
 from ordersmith.functions.money import COMPLETED_STATUS, cents
 
 CLV_COLUMNS = ("customer_id", "full_name", "completed_orders", "historical_lifetime_value_usd", "customer_cohort")
@@ -104,8 +104,6 @@ def quarantine_by_reason(quarantine: DataFrame) -> DataFrame:
 
 def quarantine_trend(quarantine: DataFrame) -> DataFrame:
     """Quarantined rows per UTC day of ``created_at`` and reason."""
-    from ordersmith.functions import utc_day
-
     return (
         quarantine.groupBy(utc_day(F.col("created_at")).alias("created_day"), F.col("rejection_reason"))
         .agg(F.count(F.lit(1)).alias("n"))

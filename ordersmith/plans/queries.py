@@ -33,7 +33,7 @@ from ordersmith.sources.raw import (
     source_row_counts,
     specs_in_folder,
 )
-from ordersmith.sources.warehouse import Warehouse
+from ordersmith.sources.warehouse import Warehouse, conform
 from ordersmith.streaming import intake
 
 
@@ -42,8 +42,6 @@ def snapshot(spark: SparkSession, tables_dir: str) -> Snapshot:
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    from ordersmith.sources.warehouse import conform
-
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     return conform(df, name) if name in S.WAREHOUSE_SCHEMAS else df
 

@@ -204,3 +204,17 @@ def test_csv_sources_without_sequence_column(spark):
     fact = wh.fct_orders().collect()[0]
     assert (fact["order_id"], fact["currency"], fact["usd_amount"]) == (7, "USD", 12.5)
     assert [r["record_key"] for r in wh.quarantine().collect()] == ["8"]
+
+
+def test_failed_run_reports_no_row_and_logs_failure(spark, odd):
+    from ordersmith.plans import queries as Q
+
+    # The odd tables repeat usable exchange-rate keys, so the run must fail before loading.
+    assert Q.etl_run(spark, odd).count() == 0
+    wh = Warehouse(spark, new_work_dir(spark, "wh"), odd)
+    with pytest.raises(ValueError, match="Duplicate exchange-rate keys"):
+        etl.etl_run(wh, {n: SourceSpec(f"{odd}/{n}.parquet") for n in S.RAW_SOURCES}, run_id="odd-1")
+    failed = wh.written_run_log().collect()
+    assert [(r["run_id"], r["status"], r["orders_upserted"]) for r in failed] == [("odd-1", "failed", 0)]
+    assert failed[0]["source_orders"] == spark.read.parquet(f"{odd}/raw_orders.parquet").count()
+    assert wh.published_run() is None
