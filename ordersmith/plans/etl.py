@@ -55,9 +55,13 @@ class Batch:
 
     customers: DataFrame
     classified: DataFrame
+    has_status: bool = True
 
     def valid_orders(self) -> DataFrame:
-        return order_ops.valid_orders(self.classified)
+        """Valid orders to load; without a status in the source, the batch has no status column,
+        so stored statuses of matched orders stay as they are."""
+        valid = order_ops.valid_orders(self.classified)
+        return valid if self.has_status else valid.drop("status")
 
     def rejected_orders(self) -> DataFrame:
         return order_ops.rejected_orders(self.classified)
@@ -106,7 +110,7 @@ def build_batch(
     if stage_to:
         classified.write.mode("errorifexists").parquet(f"{stage_to}/classified_orders")
         classified = spark.read.parquet(f"{stage_to}/classified_orders")
-    return Batch(customers, classified)
+    return Batch(customers, classified, has_status="status" in snapshot.orders.columns)
 
 
 def not_null_violations(df: DataFrame, table: str) -> DataFrame:

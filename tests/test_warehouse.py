@@ -218,3 +218,19 @@ def test_failed_run_reports_no_row_and_logs_failure(spark, odd):
     assert [(r["run_id"], r["status"], r["orders_upserted"]) for r in failed] == [("odd-1", "failed", 0)]
     assert failed[0]["source_orders"] == spark.read.parquet(f"{odd}/raw_orders.parquet").count()
     assert wh.published_run() is None
+
+
+def test_source_without_status_keeps_stored_statuses(spark):
+    folder = new_work_dir(spark, "no-status")
+    text_frame(spark, ["_src_seq", "customer_id", "full_name", "email", "phone", "signup_date"],
+               [(0, "1", "Ann", None, None, "2023-01-01")], {"_src_seq": "bigint"}).write.parquet(f"{folder}/raw_customers.parquet")
+    text_frame(spark, ["_src_seq", "order_id", "customer_id", "order_date", "total_amount", "currency"],
+               [(0, "5", "1", "2023-01-02", "9", "USD"), (1, "6", "1", "2023-01-02", "3", "USD")],
+               {"_src_seq": "bigint"}).write.parquet(f"{folder}/raw_orders.parquet")
+    text_frame(spark, ["date", "currency", "rate_to_usd"], []).write.parquet(f"{folder}/exchange_rates.parquet")
+    d = dt.date(2023, 1, 2)
+    spark.createDataFrame([(5, 1, d, 1.0, "USD", "SHIPPED", 1.0, 1.0)], S.FCT_ORDERS_SCHEMA).write.parquet(f"{folder}/fct_orders.parquet")
+    wh = Warehouse(spark, new_work_dir(spark, "wh"), folder)
+    etl.etl_run(wh, {n: SourceSpec(f"{folder}/{n}.parquet") for n in S.RAW_SOURCES}, run_id="r1", clock=_clock())
+    facts = {r["order_id"]: (r["total_amount"], r["status"]) for r in wh.fct_orders().collect()}
+    assert facts == {5: (9.0, "SHIPPED"), 6: (3.0, None)}
