@@ -53,6 +53,14 @@ def clv_report(dim: DataFrame, facts: DataFrame, ordered: bool = True) -> DataFr
     return out.drop("_signup")
 
 
+def order_report(report: DataFrame) -> DataFrame:
+    """A stored report in report order: value descending, then customer number."""
+    return report.orderBy(
+        F.col("historical_lifetime_value_usd").desc(), F.col("customer_id").asc(),
+        F.col("full_name").asc_nulls_first(), F.col("customer_cohort").asc_nulls_first(),
+    )
+
+
 def clv_by_cohort(report: DataFrame) -> DataFrame:
     """Report rows rolled up by signup month, null cohort included, ordered with null last."""
     return (

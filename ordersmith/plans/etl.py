@@ -11,7 +11,9 @@ Order of work in :func:`etl_run`:
    quarantine and the counts all come from one pass over the sources and the
    lineage is cut (a lost executor re-reads the staged files, not the sources);
 5. :func:`atomic_load`: conformance and orphan checks first, then the
-   run-scoped writes, and the ``success`` log row last as the commit point.
+   run-scoped writes (dimension, facts, the lifetime value report recomputed
+   from those two, quarantine), and the ``success`` log row last as the
+   commit point, so the published report always matches the published tables.
 
 Any failure after step 1 appends a ``failed`` log row and re-raises; the
 published tables are unchanged because nothing published is ever rewritten.
@@ -31,6 +33,7 @@ from ordersmith import schemas as S
 from ordersmith.operators import customers as customer_ops
 from ordersmith.operators import orders as order_ops
 from ordersmith.operators import rates as rate_ops
+from ordersmith.operators import reports
 from ordersmith.operators.upserts import upsert
 from ordersmith.sources.raw import SourceSpec, Snapshot, extract_snapshot, require_columns
 from ordersmith.sources.warehouse import RunIdError, Warehouse, check_run_id, conform
@@ -224,6 +227,11 @@ def atomic_load(
         step("dim_customers")
         warehouse.write_run_table(S.FCT_ORDERS, run_id, upsert(stored_facts, orders, "order_id", S.FCT_ORDERS))
         step("fct_orders")
+        report = reports.clv_report(
+            warehouse.read_run_table(S.DIM_CUSTOMERS, run_id), warehouse.read_run_table(S.FCT_ORDERS, run_id), ordered=False
+        )
+        warehouse.write_run_table(S.CLV_REPORT, run_id, report)
+        step("clv_report")
         warehouse.write_run_table(S.ETL_QUARANTINE, run_id, quarantine_rows(rejected, run_id, now, first_id))
         step("etl_quarantine")
         finished = clock()

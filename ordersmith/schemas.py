@@ -78,7 +78,17 @@ ETL_RUN_LOG_SCHEMA = _struct([
     ("error_message", T.StringType(), True),
 ])
 
+CLV_REPORT = "clv_report"
+CLV_REPORT_SCHEMA = _struct([
+    ("customer_id", T.LongType(), False),
+    ("full_name", T.StringType(), True),
+    ("completed_orders", T.LongType(), False),
+    ("historical_lifetime_value_usd", T.DoubleType(), False),
+    ("customer_cohort", T.StringType(), True),
+])
+
 WAREHOUSE_SCHEMAS = {
+    CLV_REPORT: CLV_REPORT_SCHEMA,
     DIM_CUSTOMERS: DIM_CUSTOMERS_SCHEMA,
     FCT_ORDERS: FCT_ORDERS_SCHEMA,
     ETL_QUARANTINE: ETL_QUARANTINE_SCHEMA,

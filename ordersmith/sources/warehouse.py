@@ -142,6 +142,13 @@ class Warehouse:
         """The published order facts."""
         return self._current(S.FCT_ORDERS)
 
+    def clv_report(self) -> DataFrame | None:
+        """The lifetime value report written with the published run, or None before any run."""
+        run = self.published_run()
+        if run is None:
+            return None
+        return self._read(self.snapshot_path(S.CLV_REPORT, run), S.CLV_REPORT_SCHEMA)
+
     def quarantine(self) -> DataFrame:
         """Delivered quarantine rows plus those of successful runs."""
         written = self._run_partitions(S.ETL_QUARANTINE)

@@ -234,3 +234,14 @@ def test_source_without_status_keeps_stored_statuses(spark):
     etl.etl_run(wh, {n: SourceSpec(f"{folder}/{n}.parquet") for n in S.RAW_SOURCES}, run_id="r1", clock=_clock())
     facts = {r["order_id"]: (r["total_amount"], r["status"]) for r in wh.fct_orders().collect()}
     assert facts == {5: (9.0, "SHIPPED"), 6: (3.0, None)}
+
+
+def test_published_report_equals_recomputation(spark, small_sources):
+    from ordersmith.operators.reports import clv_report
+
+    wh = Warehouse(spark, new_work_dir(spark, "wh"))
+    assert wh.clv_report() is None
+    etl.etl_run(wh, small_sources, run_id="run-1", clock=_clock())
+    stored = sorted(tuple(r) for r in wh.clv_report().collect())
+    assert stored == sorted(tuple(r) for r in clv_report(wh.dim_customers(), wh.fct_orders()).collect())
+    assert stored == [(1, "Ann", 1, 10.0, "2023-01"), (2, "Bo", 0, 0.0, "2023-01")]
