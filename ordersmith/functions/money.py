@@ -30,7 +30,7 @@ def to_usd(amount: Column, rate: Column) -> Column:
 
 def cents(x: Column) -> Column:
     """A double amount taken at cents, for sums that do not depend on partitioning."""
-    return x.cast("decimal(18,2)")
+    return x.try_cast("decimal(38,2)")
 
 
 def sum_cents(x: Column) -> Column:

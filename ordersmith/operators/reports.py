@@ -68,7 +68,7 @@ def clv_by_cohort(report: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("customers"),
             F.sum("completed_orders").cast("bigint").alias("completed_orders"),
-            F.round(F.sum(F.col("historical_lifetime_value_usd").cast("decimal(30,2)")), 2).cast("double").alias("value_usd"),
+            F.round(F.sum(F.col("historical_lifetime_value_usd").try_cast("decimal(38,2)")), 2).cast("double").alias("value_usd"),
         )
         .orderBy(F.col("customer_cohort").asc_nulls_last())
     )
