@@ -2,6 +2,7 @@
 
     etl    --tables DIR --warehouse ROOT [--run-id ID]   one whole ETL run
     job    NAME --tables DIR --out PATH [--format parquet|csv|json]
+    explain NAME --tables DIR                             the job's formatted physical plan
     list                                                  names of the jobs
 """
 
@@ -39,6 +40,9 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("--tables", required=True)
     job.add_argument("--out", required=True)
     job.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    explain = sub.add_parser("explain", help="print a job's formatted physical plan")
+    explain.add_argument("name", choices=job_names())
+    explain.add_argument("--tables", required=True)
     sub.add_parser("list", help="list job names")
     args = parser.parse_args(argv)
 
@@ -52,6 +56,9 @@ def main(argv: list[str] | None = None) -> int:
         print(json.dumps(summary.__dict__))
         return 0
     df = getattr(queries, args.name)(spark, args.tables)
+    if args.command == "explain":
+        df.explain("formatted")
+        return 0
     writer = df.write.mode("errorifexists")
     if args.format == "csv":
         writer = writer.option("header", "true")
