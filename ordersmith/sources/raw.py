@@ -7,8 +7,8 @@ source without its required columns fails listing them, sorted.
 
 Parquet and ORC carry their own schema; any non-text business column is cast
 to text.  CSV is read with a header and no inference (every column is text);
-JSON is read with ``primitivesAsString``.  A name without a path is read as a
-catalog table.
+JSON is read with ``primitivesAsString``.  ``fmt="table"`` reads a catalog
+table and ``fmt="jdbc"`` a database table through the JDBC options.
 """
 
 from __future__ import annotations
@@ -67,6 +67,10 @@ def _load(spark: SparkSession, name: str, spec: SourceSpec) -> DataFrame:
     try:
         if spec.fmt == "table":
             return spark.table(spec.path)
+        if spec.fmt == "jdbc":
+            # The options carry url and dbtable (or query); partitionColumn/lowerBound/
+            # upperBound/numPartitions split the read across executors.
+            return reader.load()
         return reader.load(spec.path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "TABLE_OR_VIEW_NOT_FOUND" in str(exc):
