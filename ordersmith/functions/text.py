@@ -63,6 +63,10 @@ def normalize_currency(col: Column) -> Column:
     return F.upper(strip(col))
 
 
+_ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
+_ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
 def sql_currency_key(col: Column) -> Column:
-    """Currency key as the profiling SQL builds it: spaces trimmed, upper-cased."""
-    return F.upper(F.trim(col))
+    """Currency key as the profiling SQL builds it: spaces trimmed, ASCII letters upper-cased."""
+    return F.translate(F.trim(col), _ASCII_LOWER, _ASCII_UPPER)

@@ -93,3 +93,10 @@ def test_instants_keep_time_and_offset(spark):
 @pytest.mark.parametrize("amount,expected", [(0.125, 0.12), (1.015, 1.01), (0.004, 0.0), (2.675, 2.68)])
 def test_cents_round_half_even_on_binary_value(spark, amount, expected):
     assert _eval(spark, fn.round_cents, [amount], "double") == [expected]
+
+
+def test_profiling_currency_key_upper_cases_ascii_only(spark):
+    from ordersmith.functions.text import sql_currency_key
+
+    values = [" eur ", "\teur", "éur", None]
+    assert _eval(spark, sql_currency_key, values) == ["EUR", "\tEUR", "éUR", None]
