@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from ordersmith.operators.profiling import count_findings
 from ordersmith.operators.reports import quarantine_by_run
 
-AUDIT_CHECKS = (
-    "orphan_orders", "duplicate_customer_ids", "duplicate_order_ids",
-    "invalid_order_amounts", "invalid_usd_calculations", "quarantine_counts_by_run",
-)
 MISMATCH_TOLERANCE = 0.01
 
 

@@ -23,7 +23,6 @@ from ordersmith.functions import (
 from ordersmith.schemas import RAW_CUSTOMERS
 from ordersmith.sources.raw import require_columns, with_scan_parallelism
 
-CLEAN_COLUMNS = ("customer_id", "full_name", "email", "phone", "signup_date")
 
 
 def _tie_breakers(raw: DataFrame) -> list:

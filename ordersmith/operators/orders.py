@@ -57,11 +57,6 @@ REASONS = (
     "missing_exchange_rate",
 )
 
-VALID_COLUMNS = (
-    "order_id", "customer_id", "order_date", "total_amount", "currency", "status",
-    "exchange_rate_used", "usd_amount",
-)
-
 
 def with_status(raw: DataFrame) -> DataFrame:
     """Orders always carry a ``status`` column; a source without one gives null."""
@@ -161,11 +156,6 @@ def valid_orders(classified: DataFrame) -> DataFrame:
     )
 
 
-def raw_order_columns(df: DataFrame) -> list[str]:
-    """The raw columns of an order frame, helper columns excluded."""
-    return [c for c in df.columns if not c.startswith("_") or c == "_src_seq"]
-
-
 def rejected_orders(classified: DataFrame, raw_columns: list[str] | None = None) -> DataFrame:
     """Rejected raw rows, unmodified, with their single reason."""
     cols = raw_columns or ["_src_seq", *ORDER_TEXT_COLUMNS]

@@ -21,10 +21,6 @@ from ordersmith.schemas import ORDER_TEXT_COLUMNS
 CUSTOMER_COLUMNS = ("_src_seq", "customer_id", "full_name", "email", "phone", "signup_date")
 ORDER_COLUMNS = ("_src_seq", *ORDER_TEXT_COLUMNS)
 RATE_COLUMNS = ("date", "currency", "rate_to_usd")
-CHECK_NAMES = (
-    "duplicate_customers", "customer_gaps", "bad_amounts", "order_gaps",
-    "orphan_orders", "duplicate_rates", "bad_rates",
-)
 
 
 def _orders(raw_orders: DataFrame) -> DataFrame:

@@ -15,13 +15,12 @@ ETL_QUARANTINE = "etl_quarantine"
 ETL_RUN_LOG = "etl_run_log"
 WAREHOUSE_TABLES = (DIM_CUSTOMERS, FCT_ORDERS, ETL_QUARANTINE, ETL_RUN_LOG)
 
-# Business columns every raw source must carry (status is optional for orders).
+# Business columns every raw source must carry (an order extract may also carry status).
 REQUIRED_COLUMNS = {
     RAW_CUSTOMERS: ("customer_id", "full_name", "email", "phone", "signup_date"),
     RAW_ORDERS: ("order_id", "customer_id", "order_date", "total_amount", "currency"),
     EXCHANGE_RATES: ("date", "currency", "rate_to_usd"),
 }
-OPTIONAL_COLUMNS = {RAW_ORDERS: ("status",)}
 
 # Technical columns of the extract that are not text.
 RAW_TYPED_COLUMNS = {
@@ -95,7 +94,6 @@ WAREHOUSE_SCHEMAS = {
     ETL_RUN_LOG: ETL_RUN_LOG_SCHEMA,
 }
 
-WAREHOUSE_KEYS = {DIM_CUSTOMERS: "customer_id", FCT_ORDERS: "order_id"}
 
 
 def not_null_columns(table: str) -> list[str]:

@@ -171,12 +171,6 @@ class Warehouse:
             S.ETL_RUN_LOG: self.run_log,
         }[name]()
 
-    def table_or_none(self, name: str) -> DataFrame | None:
-        """The table, or None when neither delivered nor written (an absent table)."""
-        if self.base_table(name) is None and self._run_partitions(name) is None:
-            return None
-        return self.table(name)
-
     def run_id_used(self, run_id: str) -> bool:
         return self.run_log().filter(F.col("run_id") == F.lit(run_id)).limit(1).count() > 0
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from ordersmith import schemas as S
 from ordersmith.operators import customers as C
 from ordersmith.operators import orders as O
 from ordersmith.operators import rates as R
@@ -85,6 +86,11 @@ def test_stream_in_batches_with_restart_equals_batch_result(spark):
     revenue = {r["order_date"]: (r["orders"], r["usd_value"]) for r in state.usd_revenue_daily().collect()}
     assert revenue == {dt.date(2023, 1, 2): (1, 25.0)}
 
+    # Facts seen through the stream: a stored copy of withdrawn order 1 stays as stored, order 3 is upserted.
+    stored = spark.createDataFrame([(1, 10, dt.date(2023, 1, 1), 10.0, "USD", "COMPLETED", 1.0, 10.0)], S.FCT_ORDERS_SCHEMA)
+    facts = {r["order_id"]: r["usd_amount"] for r in state.facts_view(stored).collect()}
+    assert facts == {1: 10.0, 3: 25.0}
+
 
 def test_replayed_batch_is_not_counted_twice(spark):
     state, clean, rates, _ = _setup(spark)
