@@ -1,4 +1,7 @@
-"""Customer cleaning, rate preparation and the nine order rules on small built inputs."""
+"""Customer cleaning, rate preparation and the nine order rules on small built inputs.
+
+The customer, order and rate rows are made up for the tests; many are deliberately malformed.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Column expressions on hand-written edge values."""
+"""Column expressions on hand-written edge values.
+
+All values below are made up for the tests, many deliberately malformed.
+"""
 
 from __future__ import annotations
 

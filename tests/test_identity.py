@@ -1,4 +1,7 @@
-"""Identity clusters against a brute-force union-find."""
+"""Identity clusters against a brute-force union-find.
+
+The customers and contacts in the first test are made up for it.
+"""
 
 from __future__ import annotations
 

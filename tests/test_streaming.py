@@ -1,4 +1,7 @@
-"""The order stream: micro-batches in arrival order, late duplicates, restarts and replays."""
+"""The order stream: micro-batches in arrival order, late duplicates, restarts and replays.
+
+The arriving order rows are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""All-or-nothing loads, idempotent reloads, run logging and restarts."""
+"""All-or-nothing loads, idempotent reloads, run logging and restarts.
+
+The source rows are made up for the tests, including deliberately broken ones.
+"""
 
 from __future__ import annotations
 
