@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith.functions.text import UNKNOWN_EMAIL
+from ordersmith.session import shared_dir
 
 
 def contact_edges(customers: DataFrame) -> DataFrame:
@@ -43,6 +44,7 @@ def contact_edges(customers: DataFrame) -> DataFrame:
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label) where label is the smallest node of the node's component."""
+    shared_dir(nodes.sparkSession)
     undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     undirected = undirected.checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()

@@ -24,7 +24,7 @@ from ordersmith.operators import orders as order_ops
 from ordersmith.operators import rates as rate_ops
 from ordersmith.operators.upserts import change_counts, upsert
 from ordersmith.plans import etl
-from ordersmith.session import new_work_dir
+from ordersmith.session import new_work_dir, shared_dir
 from ordersmith.sources.raw import (
     Snapshot,
     missing_column_report,
@@ -80,9 +80,15 @@ def clv_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clv_report_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lifetime value straight from the raw sources, without a warehouse."""
+    """Lifetime value straight from the raw sources, without a warehouse.
+
+    The clean customers serve twice (known-customer lookup and report
+    dimension), so they are checkpointed once to the shared folder instead of
+    being scanned and shuffled twice.
+    """
     snap = snapshot(spark, tables_dir)
-    customers = customer_ops.clean_customers(snap.customers)
+    shared_dir(spark)
+    customers = customer_ops.clean_customers(snap.customers).checkpoint(eager=True)
     valid = order_ops.valid_orders(order_ops.classify(snap.orders, snap.rates, customers))
     return reports.clv_report(customers, valid)
 
