@@ -40,3 +40,13 @@ def test_latest_customer_uses_partial_window_group_limit(spark, sf001):
 def test_watermark_filter_reaches_the_scan(spark, sf001):
     plan = _plan(Q.incremental_extract(spark, sf001))
     assert "PushedFilters: [IsNotNull(ingested_at), GreaterThan(ingested_at" in plan
+
+
+def test_scan_spread_only_for_single_split_sources(spark, tmp_path):
+    from ordersmith.sources.raw import with_scan_parallelism
+
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, numPartitions=cores * 2)
+    assert with_scan_parallelism(many) is many
+    one = spark.range(0, 1000, numPartitions=1)
+    assert with_scan_parallelism(one).rdd.getNumPartitions() == cores
