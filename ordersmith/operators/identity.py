@@ -48,6 +48,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     undirected = undirected.checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
+    total = _label_total(labels)
     while True:  # ends: labels only decrease and are bounded below
         # A node's candidate labels: its own and each neighbour's.
         offered = undirected.join(labels.withColumnRenamed("node", "dst"), "dst").select(
@@ -55,16 +56,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
         step = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
         # Pointer jumping: adopt the label of the node named by the label.
-        jumped = (
+        labels = (
             step.join(step.select(F.col("node").alias("label"), F.col("label").alias("_via")), "label", "left")
             .select("node", F.least(F.col("label"), F.coalesce(F.col("_via"), F.col("label"))).alias("label"))
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").filter(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        # No label rises, so an unchanged total means no label changed.
+        new_total = _label_total(labels)
+        if new_total == total:
             return labels
+        total = new_total
+
+
+def _label_total(labels: DataFrame):
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
 
 
 def identity_clusters(customers: DataFrame) -> DataFrame:
