@@ -141,18 +141,25 @@ def classify(
     return out.withColumn("rejection_reason", reason_column(known_customers is not None))
 
 
+def valid_order_columns() -> dict[str, Column]:
+    """The typed fact columns of a classified row, by name."""
+    rate = rate_used(F.col("_cur"), F.col("_rate"))
+    return {
+        "order_id": F.col("_oid"),
+        "customer_id": F.col("_cid"),
+        "order_date": F.col("_day"),
+        "total_amount": F.col("_amount"),
+        "currency": F.col("_cur"),
+        "status": F.col("status"),
+        "exchange_rate_used": rate,
+        "usd_amount": to_usd(F.col("_amount"), rate),
+    }
+
+
 def valid_orders(classified: DataFrame) -> DataFrame:
     """Typed valid orders with the rate used and the USD amount."""
-    rate = rate_used(F.col("_cur"), F.col("_rate"))
     return classified.filter(F.col("rejection_reason").isNull()).select(
-        F.col("_oid").alias("order_id"),
-        F.col("_cid").alias("customer_id"),
-        F.col("_day").alias("order_date"),
-        F.col("_amount").alias("total_amount"),
-        F.col("_cur").alias("currency"),
-        F.col("status"),
-        rate.alias("exchange_rate_used"),
-        to_usd(F.col("_amount"), rate).alias("usd_amount"),
+        *[expr.alias(name) for name, expr in valid_order_columns().items()]
     )
 
 

@@ -135,6 +135,30 @@ def check_not_null(df: DataFrame, table: str) -> None:
         raise LoadRefusedError(f"{table} batch has nulls in not-null columns: {detail}")
 
 
+def batch_stats(batch: Batch):
+    """One pass over each staged table: row counts, the smallest reject sequence and the
+    null counts of every NOT NULL column of the rows to load."""
+    valid = F.col("rejection_reason").isNull()
+    columns = order_ops.valid_order_columns()
+    order_aggs = [
+        F.count_if(valid).alias("valid"),
+        F.count_if(~valid).alias("rejected"),
+        F.min(F.when(~valid, F.col("_src_seq"))).alias("min_reject_seq"),
+        *[F.count_if(valid & columns[c].isNull()).alias(f"null:{c}") for c in S.not_null_columns(S.FCT_ORDERS)],
+    ]
+    orders = batch.classified.agg(*order_aggs).first()
+    customer_aggs = [F.count(F.lit(1)).alias("rows")] + [
+        F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in S.not_null_columns(S.DIM_CUSTOMERS)
+    ]
+    customers = batch.customers.agg(*customer_aggs).first()
+    for table, row in ((S.DIM_CUSTOMERS, customers), (S.FCT_ORDERS, orders)):
+        bad = {k.split(":", 1)[1]: v for k, v in row.asDict().items() if k.startswith("null:") and v}
+        if bad:
+            detail = ", ".join(f"{c}={n}" for c, n in bad.items())
+            raise LoadRefusedError(f"{table} batch has nulls in not-null columns: {detail}")
+    return customers["rows"], orders["valid"], orders["rejected"], orders["min_reject_seq"]
+
+
 def orphan_customers(orders: DataFrame, incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Distinct order customer numbers found neither among stored nor incoming customers."""
     known = stored.select("customer_id").unionByName(incoming.select("customer_id"))
@@ -150,9 +174,13 @@ def check_orphans(orders: DataFrame, incoming: DataFrame, stored: DataFrame) ->
         raise LoadRefusedError(f"Refusing to load orders for missing customers: {shown}{more}")
 
 
-def quarantine_rows(rejected: DataFrame, run_id: str, created_at: datetime, first_id: int) -> DataFrame:
+def quarantine_rows(
+    rejected: DataFrame, run_id: str, created_at: datetime, first_id: int, min_seq: int | None = None
+) -> DataFrame:
     """Audit rows for this run's rejects; ids ``first_id + (_src_seq - min _src_seq)``."""
-    min_seq = rejected.agg(F.min("_src_seq")).first()[0] or 0
+    if min_seq is None:
+        min_seq = rejected.agg(F.min("_src_seq")).first()[0]
+    min_seq = min_seq or 0
     return rejected.select(
         (F.lit(first_id) + F.col("_src_seq") - F.lit(min_seq)).cast("bigint").alias("quarantine_id"),
         F.lit(run_id).alias("run_id"),
@@ -210,16 +238,10 @@ def atomic_load(
         customers = batch.customers
         orders = batch.valid_orders()
         rejected = batch.rejected_orders()
-        check_not_null(customers, S.DIM_CUSTOMERS)
-        check_not_null(orders, S.FCT_ORDERS)
+        n_customers, n_valid, n_rejected, min_seq = batch_stats(batch)
         stored_dim = warehouse.dim_customers()
         stored_facts = warehouse.fct_orders()
         check_orphans(orders, customers, stored_dim)
-        counts = batch.classified.agg(
-            F.count_if(F.col("rejection_reason").isNull()).alias("valid"),
-            F.count_if(F.col("rejection_reason").isNotNull()).alias("rejected"),
-        ).first()
-        n_customers = customers.count()
         first_id = next_quarantine_id(warehouse)
         now = clock()
 
@@ -232,16 +254,16 @@ def atomic_load(
         )
         warehouse.write_run_table(S.CLV_REPORT, run_id, report)
         step("clv_report")
-        warehouse.write_run_table(S.ETL_QUARANTINE, run_id, quarantine_rows(rejected, run_id, now, first_id))
+        warehouse.write_run_table(S.ETL_QUARANTINE, run_id, quarantine_rows(rejected, run_id, now, first_id, min_seq))
         step("etl_quarantine")
         finished = clock()
         success = log_row(
             spark, run_id, started_at, finished, "success", source_customers, source_orders,
-            n_customers, int(counts["valid"]), int(counts["rejected"]),
+            n_customers, n_valid, n_rejected,
         )
         warehouse.write_run_table(S.ETL_RUN_LOG, run_id, success)
         step("etl_run_log")
-        return RunSummary(run_id, n_customers, int(counts["valid"]), int(counts["rejected"]))
+        return RunSummary(run_id, n_customers, n_valid, n_rejected)
     except Exception as exc:
         log_failure(warehouse, run_id, started_at, clock(), source_customers, source_orders, exc)
         raise

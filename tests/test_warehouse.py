@@ -248,3 +248,20 @@ def test_published_report_equals_recomputation(spark, small_sources):
     stored = sorted(tuple(r) for r in wh.clv_report().collect())
     assert stored == sorted(tuple(r) for r in clv_report(wh.dim_customers(), wh.fct_orders()).collect())
     assert stored == [(1, "Ann", 1, 10.0, "2023-01"), (2, "Bo", 0, 0.0, "2023-01")]
+
+
+def test_batch_with_nulls_in_not_null_columns_is_refused(spark):
+    from ordersmith.plans.etl import Batch, LoadRefusedError, atomic_load
+
+    # Made-up staged batch whose valid order has no currency, which the facts forbid.
+    classified = spark.createDataFrame(
+        [(1, "1", "1", "2023-01-01", "5", None, None, 1, 1, dt.date(2023, 1, 1), 5.0, None, None, None)],
+        "_src_seq bigint, order_id string, customer_id string, order_date string, total_amount string, currency string, "
+        "status string, _oid bigint, _cid bigint, _day date, _amount double, _cur string, _rate double, rejection_reason string",
+    )
+    customers = spark.createDataFrame([(1, "A", None, None, None)], S.DIM_CUSTOMERS_SCHEMA)
+    wh = Warehouse(spark, new_work_dir(spark, "wh"))
+    now = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    with pytest.raises(LoadRefusedError, match="currency=1"):
+        atomic_load(wh, Batch(customers, classified), "r-null", now, 1, 1)
+    assert [r["status"] for r in wh.run_log().collect()] == ["failed"] and wh.published_run() is None
