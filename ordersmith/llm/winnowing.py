@@ -87,11 +87,14 @@ def with_next(rows: DataFrame, id_col: str, tie_col: str, next_col: str) -> Data
     by_id = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut > F.col(id_col))) if cuts else F.lit(0)
     by_tie = F.lit(len(cuts) + 129) + F.shiftright(tie_col, 56)
     order = Window.partitionBy("range").orderBy(F.col(id_col).desc_nulls_last(), tie_col)
-    placed = rows.withColumn("range", F.when(F.col(id_col).isNull(), by_tie).otherwise(by_id).cast("int"))
+    place = F.when(F.col(id_col).isNull(), by_tie).otherwise(by_id).cast("int")
     this = F.struct(*[F.col(c) for c in rows.columns])
-    placed = placed.select("*", F.lead(this).over(order).alias("follows"), F.lag(F.lit(1)).over(order).alias("before"))
-    in_turn = Window.orderBy("range")  # one row per range
-    heads = placed.filter("before is null").select("range", this.alias("head"))
+    placed = rows.withColumn("range", place).select("*", F.lead(this).over(order).alias("follows"))
+    keys = rows.select(place.alias("range"), id_col, tie_col).withColumn("nth", F.row_number().over(order)).filter("nth = 1")
+    keys = keys.select("range", F.col(id_col).alias("i"), F.col(tie_col).alias("t"))  # one row per range
+    heads = rows.join(F.broadcast(keys), F.col(id_col).eqNullSafe(F.col("i")) & (F.col(tie_col) == F.col("t")))
+    heads = heads.select("range", this.alias("head")).dropDuplicates(["range"])
+    in_turn = Window.orderBy("range")
     onward = heads.select(
         F.col("range").alias("r"), F.coalesce(F.lead("head").over(in_turn), F.first("head").over(in_turn)).alias("head")
     )
