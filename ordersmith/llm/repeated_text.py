@@ -20,7 +20,7 @@ pass from the front, without renaming or recursion.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -32,8 +32,9 @@ from ordersmith.session import shared_dir
 #: Bytes of the grams that anchors are chosen from, at first and where groups are divided.
 GRAMS = (64, 128, 180)
 LONGEST_RUN = 512
+_RUNS = "t long, n long, start int, anchor long, run binary"
 #: Bytes that are hashed at once.
-PART = 1 << 20
+PART = 1 << 18
 _BYTES = np.random.default_rng(5).integers(0, 2**64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -54,9 +55,24 @@ def suffix_array(text: list[int]) -> list[int]:
     end = n
     while end:
         head = start[order[end - 1]]
-        members = order[head:end]
-        if len(members) > 1:
-            members.sort()
+        if head == end - 1:  # one suffix sends at most one other to the end of its group
+            s = order[head]
+            p = s - 1
+            while p >= 0 and start[p] >= head:
+                p = smaller[p]
+            smaller[s] = p
+            if p >= 0:
+                old = start[p]
+                if size[old] > 1:
+                    last = old + size[old] - 1
+                    other, at = order[last], place[p]
+                    order[at], order[last], place[other], place[p] = other, p, at, last
+                    start[p] = last
+                    size[old] -= 1
+                    size[last] = 1
+            end = head
+            continue
+        members = sorted(order[head:end])
         hits: dict[int, int] = {}
         for s in members:
             p = s - 1
@@ -210,12 +226,14 @@ def _cut_out(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFr
 
 
 def _divide(batches: Iterator[pd.DataFrame], length: int, gram: int) -> Iterator[pd.DataFrame]:
-    """Runs cut into runs with one longer anchor."""
+    """Runs cut into runs with one longer anchor; ``t`` and ``n`` name the run that they are cut from."""
     for batch in batches:
-        r = runs(batch["run"].tolist(), length, gram)
-        of = batch.iloc[r["text"]]
-        cut = [run[a : a + c + length - 1] for run, a, c in zip(of["run"], r["start"], r["count"])]
-        yield pd.DataFrame({"t": of["t"], "n": of["n"], "start": of["start"] + r["start"], "anchor": of["anchor"] ^ r["anchor"], "run": cut})
+        for i in range(0, len(batch), 256):
+            part = batch.iloc[i : i + 256]
+            r = runs(part["run"].tolist(), length, gram)
+            of = part.iloc[r["text"]]
+            cut = [run[a : a + c + length - 1] for run, a, c in zip(of["run"], r["start"], r["count"])]
+            yield pd.DataFrame({"t": of["anchor"], "n": of["kind"], "start": r["start"], "anchor": of["anchor"] ^ r["anchor"], "run": cut})
 
 
 def _spans(found: np.ndarray, length: int) -> list[tuple[int, int]]:
@@ -272,6 +290,32 @@ def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["t", "n", "n_spans", "kept"])
 
 
+def _stretches(open_runs: DataFrame, length: int, most: int, grams: tuple[int, ...]) -> DataFrame:
+    """Repeated stretches (t, n, a, b) of the texts (t, n) that the runs (t, n, start, anchor, run) are from.
+
+    Equal runs are compared with others once.  Anchors with more than ``most`` different runs are
+    handled by dividing these runs with the next of ``grams``; by the last, only equal strings meet.
+    """
+    open_runs = open_runs.withColumn("kind", F.xxhash64("run")).checkpoint()
+    kinds = open_runs.groupBy("anchor", "kind").agg(F.first("run").alias("run"), F.count("*").alias("times"))
+    large = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter(F.col("kinds") > most).select("anchor")
+    divide = bool(grams) and large.limit(1).count() > 0
+    hits = (
+        (kinds.join(large, "anchor", "left_anti") if divide else kinds)
+        .repartition("anchor")
+        .sortWithinPartitions("anchor")
+        .mapInPandas(lambda b: _repeats_of_groups(b, length), "anchor long, kind long, a int, b int")
+    )
+    if divide:
+        divided = kinds.join(large, "anchor", "left_semi")
+        whole = divided.filter("times > 1").select("anchor", "kind", F.lit(0).alias("a"), F.octet_length("run").alias("b"))
+        parts = divided.select("anchor", "kind", "run").mapInPandas(lambda b: _divide(b, length, grams[0]), _RUNS)
+        within = _stretches(parts, length, most, grams[1:]).select(F.col("t").alias("anchor"), F.col("n").alias("kind"), "a", "b")
+        hits = hits.unionByName(whole).unionByName(within)
+    found = open_runs.select("t", "n", "start", "anchor", "kind").join(hits, ["anchor", "kind"])
+    return found.select("t", "n", (F.col("start") + F.col("a")).alias("a"), (F.col("start") + F.col("b")).alias("b"))
+
+
 def remove_repeats(
     docs: DataFrame, length: int = 200, most: int = 64, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -284,44 +328,24 @@ def remove_repeats(
     """
     shared_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("t"), F.octet_length(text).alias("n"), text.alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("t"), F.octet_length(text).cast("long").alias("n"), text.alias("text"))
     texts = rows.filter(F.col("n") >= length).groupBy("t", "n").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
 
     found = rows.filter(F.col("n") >= length).select("t", "n", "text")
-    found = found.mapInPandas(lambda b: _runs_of_texts(b, length), "t long, n int, start int, count int, anchor long, twice boolean")
+    found = found.mapInPandas(lambda b: _runs_of_texts(b, length), "t long, n long, start int, count int, anchor long, twice boolean")
     where = F.xxhash64("t", "n", "start")
     again = found.groupBy("anchor").agg(F.min(where).alias("x"), F.max(where).alias("y"), F.max("twice").alias("twice"))
     again = again.filter("x != y or twice").select("anchor")
     listed = found.join(again, "anchor").groupBy("t", "n").agg(F.collect_set(F.struct("start", "count", "anchor")).alias("runs"))
-    runs_type = "t long, n int, start int, anchor long, run binary"
-    open_runs = texts.join(listed, ["t", "n"]).select("t", "n", "text", "runs").mapInPandas(lambda b: _cut_out(b, length), runs_type)
-
-    stretches = []
-    for gram in [*[g for g in GRAMS[1:] if g < length], length, None]:
-        open_runs = open_runs.withColumn("kind", F.xxhash64("run")).checkpoint()
-        kinds = open_runs.groupBy("anchor", "kind").agg(F.first("run").alias("run"), F.count("*").alias("times"))
-        large = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter(F.col("kinds") > most).select("anchor")
-        divide = gram is not None and large.limit(1).count() > 0
-        small = kinds.join(large, "anchor", "left_anti") if divide else kinds
-        hits = (
-            small.repartition("anchor")
-            .sortWithinPartitions("anchor")
-            .mapInPandas(lambda b: _repeats_of_groups(b, length), "anchor long, kind long, a int, b int")
-        )
-        part = open_runs.select("t", "n", "start", "anchor", "kind").join(hits, ["anchor", "kind"])
-        stretches.append(part.select("t", "n", (F.col("start") + F.col("a")).alias("a"), (F.col("start") + F.col("b")).alias("b")))
-        if not divide:
-            break
-        open_runs = open_runs.join(large, "anchor", "left_semi").select("t", "n", "start", "anchor", "run")
-        open_runs = open_runs.mapInPandas(lambda b, gram=gram: _divide(b, length, gram), runs_type)
-
-    listed = reduce(DataFrame.unionByName, stretches).groupBy("t", "n").agg(F.collect_set(F.struct("a", "b")).alias("found"))
-    whole = F.array(F.struct(F.lit(0).alias("a"), F.col("n").alias("b")))
+    open_runs = texts.join(listed, ["t", "n"]).select("t", "n", "text", "runs").mapInPandas(lambda b: _cut_out(b, length), _RUNS)
+    grams = (*[g for g in GRAMS[1:] if g < length], length)
+    listed = _stretches(open_runs, length, most, grams).groupBy("t", "n").agg(F.collect_set(F.struct("a", "b")).alias("found"))
+    whole = F.array(F.struct(F.lit(0).alias("a"), F.col("n").cast("int").alias("b")))
     gone = F.when(F.col("copies") > 1, whole).otherwise(F.coalesce("found", F.array().cast("array<struct<a:int,b:int>>")))
     kept = (
         texts.join(listed, ["t", "n"], "left")
         .select("t", "n", "text", gone.alias("stretches"))
-        .mapInPandas(_without, "t long, n int, n_spans long, kept binary")
+        .mapInPandas(_without, "t long, n long, n_spans long, kept binary")
     )
     short = rows.filter(F.col("n") < length).select("id", "n", F.lit(0).cast("long").alias("n_spans"), F.col("text").alias("kept"))
     long = rows.filter(F.col("n") >= length).select("id", "t", "n").join(kept, ["t", "n"]).select("id", "n", "n_spans", "kept")
