@@ -8,8 +8,8 @@ costs one edge per customer.
 
 Components are found by iterated minimum-label propagation with pointer
 jumping (every node adopts the smallest label among itself, its neighbours
-and its label's label), which needs a number of rounds logarithmic in the
-chain length rather than linear.  Each round is one pair of joins and one
+and its label's label, and passes it on to the node that its label names), which
+needs a number of rounds logarithmic in the chain length rather than linear.  Each round is one pair of joins and one
 aggregation, checkpointed to the shared folder so lineage stays short and a
 lost executor recomputes at most one round.  Rounds continue until no label
 changes: there is no cap, labels only decrease, so the loop ends.
@@ -51,9 +51,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     total = _label_total(labels)
     while True:  # ends: labels only decrease and are bounded below
         # A node's candidate labels: its own and each neighbour's.
-        offered = undirected.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
-        )
+        seen = undirected.join(labels.withColumnRenamed("node", "dst"), "dst").select(F.col("src").alias("node"), "label")
+        seen = seen.groupBy("node").agg(F.min("label").alias("label"))
+        # The node that names a label hears of smaller ones too, or chains in no order would take a round per link.
+        named = seen.join(labels.select("node", F.col("label").alias("_named")), "node").select(F.col("_named").alias("node"), "label")
+        offered = seen.unionByName(named)
         step = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
         # Pointer jumping: adopt the label of the node named by the label.
         labels = (

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith.functions.money import COMPLETED_STATUS, cents
+from ordersmith.session import shared_dir
 
 FINAL_NEGATIVE = ("CANCELLED", "REFUNDED")
 OPEN_STATUSES = ("PENDING", "SHIPPED")
@@ -91,7 +92,8 @@ def completion_propensity(facts: DataFrame, open_orders: DataFrame) -> Propensit
         "_enc": (F.col("_enc") * (F.col("_hist") + SMOOTHING) - F.col("label")) / (F.col("_hist") - 1 + SMOOTHING),
         "_hist": F.col("_hist") - 1,
     })
-    train_x = _with_features(loo)
+    shared_dir(facts.sparkSession)
+    train_x = _with_features(loo).checkpoint()  # read once per candidate model
     holdout_x = _features(holdout, encoding, base_rate)
 
     stages = [

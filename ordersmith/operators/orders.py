@@ -43,7 +43,7 @@ from ordersmith.functions.money import BASE_CURRENCY
 from ordersmith.operators import rates as rates_ops
 from ordersmith.operators.joins import spread_join
 from ordersmith.schemas import ORDER_TEXT_COLUMNS, RAW_ORDERS
-from ordersmith.sources.raw import require_columns, with_scan_parallelism
+from ordersmith.sources.raw import require_columns
 
 REASONS = (
     "missing_order_id",
@@ -77,7 +77,7 @@ def with_row_ids(raw: DataFrame) -> DataFrame:
 def parse_orders(raw: DataFrame) -> DataFrame:
     """Raw rows plus parsed helper columns ``_oid, _cid, _day, _amount, _cur``."""
     require_columns(raw, RAW_ORDERS)
-    return with_status(with_scan_parallelism(with_row_ids(raw))).withColumns({
+    return with_status(with_row_ids(raw)).withColumns({
         "_oid": parse_integer_id(F.col("order_id")),
         "_cid": parse_integer_id(F.col("customer_id")),
         "_day": parse_day(F.col("order_date")),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordersmith.functions import utc_day
 from ordersmith.functions.money import BASE_CURRENCY
+from ordersmith.operators.joins import spread_join
 from ordersmith.operators.orders import REASONS, classify, fx_lookup, with_status
 from ordersmith.schemas import ORDER_TEXT_COLUMNS
 
@@ -158,15 +159,18 @@ def quarantined_versions(quarantine: DataFrame) -> DataFrame:
 def quarantine_replay(quarantine: DataFrame, known_customers: DataFrame, raw_rates: DataFrame, facts: DataFrame) -> DataFrame:
     """Re-check every quarantined order version against today's customers and rates.
 
-    Each distinct version is classified by the same nine rules (duplicates are
-    judged among the quarantined versions), ``would_pass`` marks those that a
-    rerun would now accept, and ``already_loaded`` those whose id is already a
+    Each distinct version is classified by the same nine rules.  New customers or
+    rates don't make a repeated id single, so a version last rejected as a
+    duplicate stays one.  ``would_pass`` marks those that a rerun would now accept, and ``already_loaded`` those whose id is already a
     stored fact.
     """
     versions = quarantined_versions(quarantine)
     classified = classify(versions, raw_rates, known_customers)
     stored = facts.select(F.col("order_id").alias("_oid")).distinct().withColumn("already_loaded", F.lit(True))
-    return classified.join(stored, "_oid", "left").select(
+    repeated = F.col("rejection_reason").isNull() & (F.col("last_reason") == F.lit(REASONS[2]))
+    reason = F.when(repeated, F.col("last_reason")).otherwise(F.col("rejection_reason"))
+    classified = classified.withColumn("rejection_reason", reason)
+    return spread_join(classified, F.col("_oid"), stored, "_oid", "left", F.col("_src_seq")).select(
         "order_id", F.col("_src_seq").alias("last_quarantine_id"), "last_run_id", "last_reason", "times_quarantined",
         F.col("rejection_reason").alias("current_reason"),
         F.col("rejection_reason").isNull().alias("would_pass"),

@@ -9,7 +9,7 @@ result does not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordersmith.functions import month_label, utc_day
@@ -133,7 +133,7 @@ def recent_runs(run_log: DataFrame, n: int = 10) -> DataFrame:
     return run_log.orderBy(F.col("finished_at").desc_nulls_last(), F.col("run_id").asc()).limit(n)
 
 
-def table_row_counts(tables: dict[str, DataFrame | None]) -> DataFrame:
+def table_row_counts(spark: SparkSession, tables: dict[str, DataFrame | None]) -> DataFrame:
     """Row count of every named table, 0 for an absent one, ordered by name."""
     parts = []
     for name in sorted(tables):
@@ -146,7 +146,6 @@ def table_row_counts(tables: dict[str, DataFrame | None]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     if absent:
-        spark = next(df for df in tables.values() if df is not None).sparkSession
         zeros = spark.createDataFrame([(n, 0) for n in absent], "table_name string, row_count bigint")
         out = zeros if out is None else out.unionByName(zeros)
     return out.orderBy("table_name")

@@ -3,8 +3,8 @@
 Order of work in :func:`etl_run`:
 
 1. refuse a malformed or already used run id (nothing written);
-2. extract the three sources with declared text schemas and check their
-   required columns; count source rows (Parquet answers from footers);
+2. extract the three sources with declared text schemas, check their
+   required columns and then count source rows (Parquet answers from footers);
 3. check the exchange-rate keys (fails the run naming up to five keys);
 4. stage the clean customers and the classified orders once, as Parquet under
    the warehouse's staging folder, so the dimension, the facts, the
@@ -39,7 +39,6 @@ from ordersmith.sources.raw import SourceSpec, Snapshot, extract_snapshot, requi
 from ordersmith.sources.warehouse import RunIdError, Warehouse, check_run_id, conform
 
 ERROR_TEXT_LIMIT = 2000
-ORPHAN_SAMPLE = 100
 
 Clock = Callable[[], datetime]
 
@@ -165,13 +164,20 @@ def orphan_customers(orders: DataFrame, incoming: DataFrame, stored: DataFrame)
     return orders.select("customer_id").distinct().join(known, "customer_id", "left_anti")
 
 
-def check_orphans(orders: DataFrame, incoming: DataFrame, stored: DataFrame) -> None:
+def check_orphans(orders: DataFrame, incoming: DataFrame, stored: DataFrame, findings: str | None = None) -> None:
+    """Refuse a batch with orders of unknown customers, naming them in ascending order.
+
+    A log row holds the first 2,000 characters of the message, so ids are fetched until those are
+    full; all of them are written to the folder ``findings``.
+    """
     orphans = orphan_customers(orders, incoming, stored)
-    sample = [r["customer_id"] for r in orphans.orderBy("customer_id").limit(ORPHAN_SAMPLE + 1).collect()]
-    if sample:
-        shown = sample[:ORPHAN_SAMPLE]
-        more = " and more" if len(sample) > ORPHAN_SAMPLE else ""
-        raise LoadRefusedError(f"Refusing to load orders for missing customers: {shown}{more}")
+    enough = ERROR_TEXT_LIMIT // len("1, ") + 1
+    ids = [str(r["customer_id"]) for r in orphans.orderBy("customer_id").limit(enough).collect()]
+    if ids:
+        if findings:
+            orphans.write.parquet(findings)
+        end = "]" if len(ids) < enough else ", ..."
+        raise LoadRefusedError(f"Refusing to load orders for missing customers: [{', '.join(ids)}{end}")
 
 
 def quarantine_rows(
@@ -239,9 +245,10 @@ def atomic_load(
         orders = batch.valid_orders()
         rejected = batch.rejected_orders()
         n_customers, n_valid, n_rejected, min_seq = batch_stats(batch)
-        stored_dim = warehouse.dim_customers()
-        stored_facts = warehouse.fct_orders()
-        check_orphans(orders, customers, stored_dim)
+        current = warehouse.at_latest()
+        stored_dim = current.dim_customers()
+        stored_facts = current.fct_orders()
+        check_orphans(orders, customers, stored_dim, f"{warehouse.root}/_findings/run_id={check_run_id(run_id)}")
         first_id = next_quarantine_id(warehouse)
         now = clock()
 
@@ -261,12 +268,14 @@ def atomic_load(
             spark, run_id, started_at, finished, "success", source_customers, source_orders,
             n_customers, n_valid, n_rejected,
         )
+        warehouse.number_commit(run_id)
         warehouse.write_run_table(S.ETL_RUN_LOG, run_id, success)
-        step("etl_run_log")
-        return RunSummary(run_id, n_customers, n_valid, n_rejected)
     except Exception as exc:
         log_failure(warehouse, run_id, started_at, clock(), source_customers, source_orders, exc)
         raise
+    # The run is published; whatever fails from here on is no failure of the load.
+    step("etl_run_log")
+    return RunSummary(run_id, n_customers, n_valid, n_rejected)
 
 
 def _source_count(df: DataFrame) -> int:
@@ -290,10 +299,10 @@ def etl_run(
     source_customers = source_orders = 0
     try:
         snapshot = extract_snapshot(spark, sources, check=False)
-        source_customers = _source_count(snapshot.customers)
-        source_orders = _source_count(snapshot.orders)
         for name in (S.RAW_CUSTOMERS, S.RAW_ORDERS, S.EXCHANGE_RATES):
             require_columns(snapshot.relation(name), name)
+        source_customers = _source_count(snapshot.customers)
+        source_orders = _source_count(snapshot.orders)
         batch = build_batch(snapshot, staging_dir(warehouse, run_id), check_known_customers)
     except Exception as exc:
         log_failure(warehouse, run_id, started, clock(), source_customers, source_orders, exc)

@@ -33,7 +33,7 @@ from ordersmith.sources.raw import (
     source_row_counts,
     specs_in_folder,
 )
-from ordersmith.sources.warehouse import Warehouse, conform
+from ordersmith.sources.warehouse import RunIdError, Warehouse, conform
 from ordersmith.streaming import intake
 
 
@@ -286,7 +286,7 @@ def etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def atomic_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of each warehouse table after one all-or-nothing load."""
     wh, _ = _run(spark, tables_dir)
-    return reports.table_row_counts({name: wh.table(name) for name in S.WAREHOUSE_TABLES})
+    return reports.table_row_counts(spark, {name: wh.table(name) for name in S.WAREHOUSE_TABLES})
 
 
 def clv_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,20 +305,17 @@ def run_log_success(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read_run_table(S.ETL_RUN_LOG, summary.run_id)
 
 
-def run_log_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The log row of a run refused by the orphan guard.
-
-    The run passes no known-customer set (rule 5 is skipped), so orders of
-    customers absent from both the snapshot and the dimension reach the load
-    boundary, where the guard refuses the batch before anything is written.
-    """
+def run_log_failure(
+    spark: SparkSession, tables_dir: str, run_id: str | None = None, error: str = "The run was stopped before its load"
+) -> DataFrame:
+    """Log a run over these sources as failed with the given error text, and return the row."""
     wh = _fresh_warehouse(spark, tables_dir)
-    run_id = str(uuid.uuid4())
-    try:
-        etl.etl_run(wh, specs_in_folder(tables_dir), run_id=run_id, check_known_customers=False)
-    except etl.LoadRefusedError:
-        pass
-    return wh.written_run_log().filter((F.col("run_id") == run_id) & (F.col("status") == "failed"))
+    run_id = run_id or str(uuid.uuid4())
+    if wh.run_id_used(run_id):
+        raise RunIdError(f"run id {run_id} is already in etl_run_log")
+    started = etl.utc_now()
+    snap = snapshot(spark, tables_dir)
+    return etl.log_failure(wh, run_id, started, etl.utc_now(), snap.customers.count(), snap.orders.count(), error)
 
 
 def upsert_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -468,7 +465,7 @@ def recent_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of every warehouse table (0 when absent)."""
     wh = Warehouse(spark, new_work_dir(spark, "warehouse"), tables_dir)
-    return reports.table_row_counts({name: wh.base_table(name) for name in S.WAREHOUSE_TABLES})
+    return reports.table_row_counts(spark, {name: wh.base_table(name) for name in S.WAREHOUSE_TABLES})
 
 
 def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

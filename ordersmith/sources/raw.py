@@ -38,6 +38,9 @@ class SourceSpec:
     path: str
     fmt: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
+    #: Partitions to deal the rows out to after reading, for a source in one file that can't be split;
+    #: this shuffles the whole source, so it is off (0) unless asked for.
+    spread: int = 0
 
 
 @dataclass(frozen=True)
@@ -106,22 +109,10 @@ def require_columns(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def with_scan_parallelism(df: DataFrame) -> DataFrame:
-    """Spread a source that arrives in fewer partitions than the cluster has cores.
-
-    Applied right before per-row parsing.  Large sources already come in many
-    file splits and pass through untouched; a small source in one unsplittable
-    file (one Parquet row group) would otherwise be parsed by a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def read_source(spark: SparkSession, name: str, spec: SourceSpec, check: bool = True) -> DataFrame:
     """Read one raw source as text columns, optionally enforcing its contract."""
     df = as_text(_load(spark, name, spec), name)
+    df = df.repartition(spec.spread) if spec.spread else df
     return require_columns(df, name) if check else df
 
 

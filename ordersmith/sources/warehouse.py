@@ -8,9 +8,13 @@ Every run writes run-scoped folders under the warehouse root::
     <root>/etl_quarantine/run_id=<id>/   the run's rejects (append-only audit)
     <root>/etl_run_log/run_id=<id>/      the run's log row, written last
 
+    <root>/_commits/run_id=<id>/         the run's commit number, written just before
+
 A run's ``success`` log row is its commit point.  Readers take the dimension
-and facts of the latest successful run, the quarantine rows of successful
-runs only, and every log row.  A run that stops or fails part-way leaves
+and facts of the successful run with the highest commit number, which does not
+depend on any clock, the quarantine rows of successful runs only, and every
+log row.  :meth:`Warehouse.at_latest` fixes that run once, so tables read from
+it belong together whatever commits in the meantime.  A run that stops or fails part-way leaves
 folders that nobody reads, so readers never see a partial load.
 
 The warehouse may start from delivered tables (``<base>/<table>.parquet``),
@@ -20,7 +24,7 @@ which are only read.  Without them, every table starts empty.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +36,9 @@ from ordersmith import schemas as S
 RUN_ID_PATTERN = re.compile(r"^[A-Za-z0-9][A-Za-z0-9._-]{0,127}$")
 
 
+COMMIT_SCHEMA = T.StructType([T.StructField("commit_no", T.LongType()), T.StructField("run_id", T.StringType())])
+
+
 class RunIdError(ValueError):
     """A run id is malformed or already used."""
 
@@ -66,6 +73,12 @@ class Warehouse:
     spark: SparkSession
     root: str
     base: str | None = None
+    #: The run that readers see; None: the latest at each read, "": none, only delivered tables.
+    pinned: str | None = None
+
+    def at_latest(self) -> Warehouse:
+        """This warehouse as of the latest commit: later commits don't change what it reads."""
+        return replace(self, pinned=self.published_run() or "")
 
     # ---------------------------------------------------------------- reading
     def _read(self, path: str, schema: T.StructType, **options: str) -> DataFrame | None:
@@ -108,16 +121,32 @@ class Warehouse:
         """Every log row: delivered ones and those written under this root."""
         base = self.base_table(S.ETL_RUN_LOG)
         written = self.written_run_log()
+        if self.pinned is not None:
+            seen = self.successful_runs().select("run_id", F.lit(True).alias("_seen"))
+            written = written.join(seen, "run_id", "left").filter("status != 'success' or _seen").select(written.columns)
         return written if base is None else base.unionByName(written)
 
+    def _commits(self) -> DataFrame:
+        path = f"{self.root}/_commits"
+        df = self._read(path, COMMIT_SCHEMA, basePath=path)
+        return df if df is not None else self.spark.createDataFrame([], COMMIT_SCHEMA)
+
     def successful_runs(self) -> DataFrame:
-        return self.written_run_log().filter(F.col("status") == "success").select("run_id", "finished_at")
+        """Committed runs (run_id, finished_at, commit_no) that this reader sees."""
+        done = self.written_run_log().filter(F.col("status") == "success").select("run_id", "finished_at")
+        runs = done.join(self._commits(), "run_id", "left").fillna(0, ["commit_no"])
+        if self.pinned is None:
+            return runs
+        last = runs.filter(F.col("run_id") == self.pinned).select("commit_no").first()
+        return runs.filter(F.col("commit_no") <= (-1 if last is None else last[0]))
 
     def published_run(self) -> str | None:
         """The latest successful run written under this root (one small lookup)."""
+        if self.pinned is not None:
+            return self.pinned or None
         row = (
             self.successful_runs()
-            .orderBy(F.col("finished_at").desc_nulls_last(), F.col("run_id").desc())
+            .orderBy(F.col("commit_no").desc(), F.col("finished_at").desc_nulls_last(), F.col("run_id").desc())
             .select("run_id").first()
         )
         return None if row is None else row["run_id"]
@@ -175,6 +204,12 @@ class Warehouse:
         return self.run_log().filter(F.col("run_id") == F.lit(run_id)).limit(1).count() > 0
 
     # ---------------------------------------------------------------- writing
+    def number_commit(self, run_id: str) -> None:
+        """Give a run the next commit number; it counts once the run's success row is written."""
+        top = self._commits().agg(F.max("commit_no")).first()[0] or 0
+        row = self.spark.createDataFrame([(top + 1,)], "commit_no bigint")
+        row.write.parquet(f"{self.root}/_commits/run_id={check_run_id(run_id)}")
+
     def write_run_table(self, table: str, run_id: str, df: DataFrame, mode: str = "errorifexists") -> str:
         """Write a run-scoped folder of a table (never touches published folders)."""
         path = self.snapshot_path(table, run_id)

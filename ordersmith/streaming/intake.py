@@ -38,6 +38,7 @@ from ordersmith import schemas as S
 from ordersmith.functions import utc_hour
 from ordersmith.functions.money import COMPLETED_STATUS, cents
 from ordersmith.operators import orders as order_ops
+from ordersmith.operators.joins import spread_join
 from ordersmith.operators.upserts import upsert
 
 DUPLICATE = order_ops.REASONS[2]
@@ -100,7 +101,7 @@ class OrderIntake:
             .filter(F.col("_new") + F.coalesce(F.col("_old"), F.lit(0)) > 1)
             .select("_oid", F.lit(True).alias("_dup"))
         )
-        fresh = rows.join(dup_ids, "_oid", "left").select(
+        fresh = spread_join(rows, F.col("_oid"), dup_ids, "_oid", "left", F.col("_src_seq")).select(
             "_src_seq",
             F.when(F.col("_dup"), F.lit(DUPLICATE)).otherwise(F.col("_base_reason")).alias("rejection_reason"),
             *CHANGE_COLUMNS,

@@ -35,16 +35,18 @@ def reasons(df):
     return {r["_src_seq"]: r["rejection_reason"] for r in df.select("_src_seq", "rejection_reason").collect()}
 
 
-def test_latest_signup_wins_and_email_defaults(spark):
+def test_one_whole_record_wins_per_customer(spark):
+    """The newest record is taken as it is: its missing phone isn't filled from an older one."""
     raw = customers(spark, [
-        (0, "1", "Old", None, None, "2023-01-01"),
-        (1, "1", "New", " NEW@EXAMPLE.COM ", None, "2023-03-01"),
-        (2, "2", "Bob", None, None, "2023-02-01"),
+        (0, "501", "Ines Prado", "ines@shop.test", "+34 91 000 11", "2021-06-30"),
+        (1, "501.0", "Inés Prado-Gil", "\tINES.GIL@Shop.Test", "---", "2022-11-15"),
+        (2, "502", None, "   ", "0049-30", "2020-02-29"),
     ])
-    out = {r["customer_id"]: r for r in C.clean_customers(raw).collect()}
-    assert out[1]["full_name"] == "New" and out[1]["email"] == "new@example.com"
-    assert out[2]["email"] == "unknown@domain.com"
-    assert out[1]["signup_date"] == dt.date(2023, 3, 1)
+    out = {r["customer_id"]: tuple(r)[1:] for r in C.clean_customers(raw).collect()}
+    assert out == {
+        501: ("Inés Prado-Gil", "ines.gil@shop.test", None, dt.date(2022, 11, 15)),
+        502: (None, "unknown@domain.com", "004930", dt.date(2020, 2, 29)),
+    }
 
 
 def test_ties_go_to_the_later_record_and_time_of_day_counts(spark):
@@ -101,60 +103,64 @@ def _known(spark, ids):
     return spark.createDataFrame([(i,) for i in ids], "customer_id bigint")
 
 
-def test_conversion_and_rate_rules(spark):
+def test_rates_apply_to_their_own_day_only(spark):
+    """A Friday's rate isn't carried into the weekend; dollars never need one."""
     raw = orders(spark, [
-        (1, "1", "10", "2023-01-01", "100", "EUR", "COMPLETE"),
-        (2, "2", "10", "2023-01-01", "50", "JPY", "COMPLETE"),
-        (3, "3", "11", "2023-01-01", "-1", "USD", "COMPLETE"),
-        (4, "4", "11", "2023-01-01", "2", "USD", None),
+        (1, "8101", "77", "2022-04-01", "12.345", "chf", "SHIPPED"),
+        (2, "8102", "77", "2022-04-02", "12.345", "CHF", "SHIPPED"),
+        (3, "8103", "77", "2022-04-02", "0.004", "usd ", "COMPLETED"),
+        (4, "8104", "77", "2022-04-02T23:30:00-02:00", "3e1", "CHF", None),
     ])
-    rt = rates(spark, [("2023-01-01", "EUR", "1.1"), ("2023-01-01", "USD", "0.9987")])
-    classified = O.classify(raw, rt, _known(spark, [10, 11]))
-    assert reasons(classified) == {1: None, 2: "missing_exchange_rate", 3: "invalid_or_nonpositive_amount", 4: None}
-    valid = {r["order_id"]: r for r in O.valid_orders(classified).collect()}
-    assert valid[1]["usd_amount"] == 110.0 and valid[1]["exchange_rate_used"] == 1.1
-    assert valid[4]["exchange_rate_used"] == 1.0 and valid[4]["status"] is None
+    rt = rates(spark, [("2022-04-01", "CHF", "2"), ("2022-04-03", " chf", "0.5"), ("2022-04-02", "USD", "7")])
+    classified = O.classify(raw, rt, _known(spark, [77]))
+    assert reasons(classified) == {1: None, 2: "missing_exchange_rate", 3: None, 4: None}
+    valid = {r["order_id"]: (r["exchange_rate_used"], r["usd_amount"]) for r in O.valid_orders(classified).collect()}
+    assert valid == {8101: (2.0, 24.69), 8103: (1.0, 0.0), 8104: (0.5, 15.0)}
 
 
-def test_every_copy_of_a_duplicate_is_rejected(spark):
+def test_ids_repeat_by_value_not_by_text(spark):
+    """Different spellings of an id are the same id, even if another copy breaks a later rule."""
     raw = orders(spark, [
-        (1, "7", "1", "2023-01-01", "10", "USD", None),
-        (2, "07", "1", "2023-01-01", "20", "USD", None),
-        (3, "7.0", "1", "not-a-date", "20", "USD", None),
-        (4, "8", "1", "2023-01-01", "20", "USD", None),
+        (1, "4400", "3", "2024-02-01", "5", "USD", None),
+        (2, " 4.4e3", "3", "2024-02-02", "free", "USD", None),
+        (3, "+4401", "3", "2024-02-02", "5", "USD", None),
+        (4, "4401.5", "3", "2024-02-02", "5", "USD", None),
     ])
-    out = reasons(O.classify(raw, rates(spark, []), _known(spark, [1])))
-    assert out == {1: "duplicate_order_id", 2: "duplicate_order_id", 3: "duplicate_order_id", 4: None}
+    out = reasons(O.classify(raw, rates(spark, []), _known(spark, [3])))
+    assert out == {1: "duplicate_order_id", 2: "duplicate_order_id", 3: None, 4: "invalid_order_id"}
 
 
-def test_bad_ids_and_rule_precedence(spark):
+def test_the_first_broken_rule_is_the_reason(spark):
+    """From row to row one more of the rules is kept, so the next one in order shows."""
     raw = orders(spark, [
-        (1, "not-an-id", "1", "2023-01-01", "10", "USD", None),
-        (2, "2", "bad-customer", "2023-01-01", "20", "USD", None),
-        (3, None, "bad", "bad", "bad", None, None),
-        (4, "4", "1.5", "2023-01-01", "10", "USD", None),
-        (5, "5", "99", "2023-01-01", "10", "USD", None),
-        (6, "6", "1", "2023-02-30", "-5", "  ", None),
-        (7, "7", "1", "2023-01-01", "abc", "\t", None),
-        (8, "8", "1", "2023-01-01", "5", "\t", None),
-        (9, "12.5", "1", "2023-01-01", "5", "USD", None),
-        (10, "", "1", "2023-01-01", "5", "USD", None),
-        (11, "99999999999999999999", "1", "2023-01-01", "5", "USD", None),
+        (1, None, "guest", "TBD", "free", None, None),
+        (2, "#N/A", "guest", "TBD", "free", None, None),
+        (3, "31", "guest", "TBD", "free", None, None),
+        (4, "32", "6.25", "TBD", "free", None, None),
+        (5, "33", "600", "TBD", "free", None, None),
+        (6, "34", "6", "2023/04/05", "free", None, None),
+        (7, "35", "6", "2023-04-31", "0", None, None),
+        (8, "36", "6", "2023-04-30", "NaN", None, None),
+        (9, "37", "6", "2023-04-30", "0.01", " \t", None),
+        (10, "38", "6", "2023-04-30", "0.01", "XBT", None),
+        (11, "98765432109876543210", "6", "2023-04-30", "1", "USD", None),
     ])
-    out = reasons(O.classify(raw, rates(spark, []), _known(spark, [1])))
-    assert out == {
-        1: "invalid_order_id", 2: "missing_or_invalid_customer_id", 3: "missing_order_id",
-        4: "missing_or_invalid_customer_id", 5: "customer_not_found", 6: "invalid_order_date",
-        7: "invalid_or_nonpositive_amount", 8: "missing_currency", 9: "invalid_order_id",
-        10: "invalid_order_id", 11: "invalid_order_id",
-    }
-
-
-def test_customer_rule_is_skipped_without_a_known_set_and_empty_set_matches_nothing(spark):
-    raw = orders(spark, [(1, "1", "10", "2023-01-01", "25", "USD", None), (2, "2", "99", "2023-01-01", "40", "USD", None)])
-    assert reasons(O.classify(raw, rates(spark, []), None)) == {1: None, 2: None}
-    assert reasons(O.classify(raw, rates(spark, []), _known(spark, [10]))) == {1: None, 2: "customer_not_found"}
-    assert set(reasons(O.classify(raw, rates(spark, []), _known(spark, []))).values()) == {"customer_not_found"}
+    out = reasons(O.classify(raw, rates(spark, []), _known(spark, [6])))
+    assert [out[i] for i in range(1, 12)] == [
+        "missing_order_id", "invalid_order_id", "missing_or_invalid_customer_id", "missing_or_invalid_customer_id",
+        "customer_not_found", "invalid_order_date", "invalid_order_date", "invalid_or_nonpositive_amount",
+        "missing_currency", "missing_exchange_rate", "invalid_order_id",
+    ]
+
+
+def test_unknown_customers_are_judged_only_against_a_given_set(spark):
+    """No set means that the load's own guard looks at them; an empty set knows nobody."""
+    raw = orders(spark, [(i, str(60 + i), str(i), "2022-08-08", "9.99", "USD", "PENDING") for i in (1, 2, 3)])
+    found = {}
+    for name, known in (("none", None), ("two", [2, 3, 3]), ("empty", [])):
+        side = None if known is None else _known(spark, known)
+        found[name] = [i for i, r in sorted(reasons(O.classify(raw, rates(spark, []), side)).items()) if r == "customer_not_found"]
+    assert found == {"none": [], "two": [1], "empty": [1, 2, 3]}
 
 
 def test_rejected_rows_keep_raw_text_and_schema_when_empty(spark):

@@ -45,15 +45,12 @@ def test_run_summary_and_success_row(spark, sf001, duck):
     assert row["started_at"] <= row["finished_at"]
 
 
-def test_failure_row_names_the_orphans(spark, sf001, duck):
-    orphans = sorted(r[0] for r in duck.sql(R.LOAD_ORPHAN_GUARD_SQL).fetchall())
-    assert orphans, "the tables hold orders of customers that exist nowhere"
-    row = Q.run_log_failure(spark, sf001).collect()[0]
-    assert row["status"] == "failed"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_failure_row(spark, data_root, folder):
+    row = Q.run_log_failure(spark, f"{data_root}/{folder}", "failed-1", "ü" * 2001).collect()[0]
+    assert (row["run_id"], row["status"], row["error_message"]) == ("failed-1", "failed", "ü" * 2000)
     assert (row["customers_upserted"], row["orders_upserted"], row["rejected_orders"]) == (0, 0, 0)
-    assert row["error_message"].startswith("Refusing to load orders for missing customers: ")
-    listed = json.loads(row["error_message"].split(": ", 1)[1].removesuffix(" and more"))
-    assert listed == orphans[: len(listed)] and len(row["error_message"]) <= 2000
+    assert row["source_orders"] == pd.read_parquet(f"{data_root}/{folder}/raw_orders.parquet").shape[0]
 
 
 def test_quarantine_rows_round_trip_the_rejects(spark, sf001, duck):

@@ -42,11 +42,11 @@ def test_watermark_filter_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(ingested_at), GreaterThan(ingested_at" in plan
 
 
-def test_scan_spread_only_for_single_split_sources(spark, tmp_path):
-    from ordersmith.sources.raw import with_scan_parallelism
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=cores * 2)
-    assert with_scan_parallelism(many) is many
-    one = spark.range(0, 1000, numPartitions=1)
-    assert with_scan_parallelism(one).rdd.getNumPartitions() == cores
+def test_sources_are_spread_only_when_asked(spark, tmp_path):
+    from ordersmith import schemas as S
+    from ordersmith.sources.raw import SourceSpec, read_source
+
+    path = str(tmp_path / "rates")
+    spark.createDataFrame([("2023-01-01", "EUR", "1.1")], "date string, currency string, rate_to_usd string").coalesce(1).write.parquet(path)
+    assert "RoundRobin" not in _plan(read_source(spark, S.EXCHANGE_RATES, SourceSpec(path)))
+    assert "RoundRobinPartitioning(3)" in _plan(read_source(spark, S.EXCHANGE_RATES, SourceSpec(path, spread=3)))
\ No newline at end of file

@@ -87,20 +87,55 @@ def test_used_run_id_is_refused_before_writing(spark, small_sources):
     assert wh.run_log().count() == 1
 
 
-def test_orphan_batch_fails_and_logs(spark):
+def test_orphans_are_listed_until_the_log_row_is_full(spark):
+    """More unknown customers than the message holds: it is cut at 2,000 characters, the findings have all."""
+    ids = [70_000 + 3 * i for i in range(700)]
     sources = _write_sources(
         spark,
-        [(0, "1", "Ann", None, None, "2023-01-01")],
-        [(0, "99", "404", "2023-01-02", "10", "USD", None)],
+        [(0, "70000", "Known", None, None, "2022-05-01")],
+        [(i, str(i + 1), str(c), "2022-05-02", "3", "USD", None) for i, c in enumerate(reversed(ids))],
         [],
     )
     wh = Warehouse(spark, new_work_dir(spark, "wh"))
-    with pytest.raises(etl.LoadRefusedError, match="missing customers"):
-        etl.etl_run(wh, sources, run_id="run-x", clock=_clock(), check_known_customers=False)
-    assert wh.fct_orders().count() == 0
+    with pytest.raises(etl.LoadRefusedError):
+        etl.etl_run(wh, sources, run_id="unknown", clock=_clock(), check_known_customers=False)
+    assert wh.fct_orders().count() == 0 and wh.quarantine().count() == 0
     row = wh.run_log().collect()[0]
-    assert row["status"] == "failed" and row["orders_upserted"] == 0 and row["source_orders"] == 1
-    assert "missing customers: [404]" in row["error_message"]
+    expected = "Refusing to load orders for missing customers: [" + ", ".join(map(str, ids[1:]))
+    assert (row["status"], row["source_orders"], row["error_message"]) == ("failed", 700, expected[:2000])
+    found = spark.read.parquet(f"{wh.root}/_findings/run_id=unknown")
+    assert sorted(r[0] for r in found.select("customer_id").collect()) == ids[1:]
+
+
+@pytest.mark.parametrize("seconds", [0, -5])
+def test_the_later_commit_is_published_whatever_the_clock_says(spark, small_sources, seconds):
+    """The clock stands still or runs backwards between two runs."""
+    now = [dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)]
+
+    def clock():
+        now[0] += dt.timedelta(seconds=seconds)
+        return now[0]
+
+    wh = Warehouse(spark, new_work_dir(spark, "wh"))
+    etl.etl_run(wh, small_sources, run_id="z-first", clock=clock)
+    before = wh.at_latest()
+    etl.etl_run(wh, small_sources, run_id="a-second", clock=clock)
+    assert wh.published_run() == "a-second"
+    # A reader that started before the second commit keeps seeing the first run only.
+    assert before.published_run() == "z-first"
+    assert before.quarantine().count() == 2 and wh.quarantine().count() == 4
+    assert [r["run_id"] for r in before.run_log().collect()] == ["z-first"]
+
+
+def test_an_error_after_the_commit_is_no_failed_load(spark, small_sources):
+    def fail(step):
+        if step == "etl_run_log":
+            raise OSError("progress report lost")
+
+    wh = Warehouse(spark, new_work_dir(spark, "wh"))
+    with pytest.raises(OSError):
+        etl.etl_run(wh, small_sources, run_id="r", clock=_clock(), after_step=fail)
+    assert [r["status"] for r in wh.run_log().collect()] == ["success"] and wh.published_run() == "r"
 
 
 def test_repeated_rate_keys_fail_the_run(spark):
