@@ -88,7 +88,7 @@ class Profiles:
         rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
         sums = rows.mapInPandas(_sums, "lang string, dimension int, value long").groupBy("lang", "dimension")
         table = sums.agg(F.sum("value").alias("value")).toPandas().pivot(index="lang", columns="dimension", values="value")
-        vectors = table.to_numpy(float).reshape(len(table), -1)
+        vectors = table.to_numpy(float).reshape(len(table), DIMENSIONS)
         known = np.abs(vectors).sum(1) > 0
         vectors = vectors[known]
         return cls(list(table.index[known]), vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
