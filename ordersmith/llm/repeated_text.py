@@ -278,16 +278,17 @@ def _repeats_of_groups(batches: Iterator[pd.DataFrame], length: int) -> Iterator
 def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Texts without their listed stretches."""
     for batch in batches:
-        rows = []
-        for t, n, text, stretches in batch[["t", "n", "text", "stretches"]].itertuples(index=False):
-            kept, spans, end = [], 0, 0
+        spans, kept = [], []
+        for text, stretches in zip(batch["text"], batch["stretches"]):
+            parts, found, end = [], 0, 0
             for a, b in sorted((s["a"], s["b"]) for s in stretches):
-                if a > end or not spans:
-                    spans += 1
-                    kept.append(text[end:a])
+                if a > end or not found:
+                    found += 1
+                    parts.append(text[end:a])
                 end = max(end, b)
-            rows.append((t, n, spans, b"".join([*kept, text[end:]])))
-        yield pd.DataFrame(rows, columns=["t", "n", "n_spans", "kept"])
+            spans.append(found)
+            kept.append(b"".join([*parts, text[end:]]))
+        yield batch[["id", "n"]].assign(n_spans=spans, kept=kept)
 
 
 def _stretches(open_runs: DataFrame, length: int, most: int, grams: tuple[int, ...]) -> DataFrame:
@@ -317,7 +318,7 @@ def _stretches(open_runs: DataFrame, length: int, most: int, grams: tuple[int, .
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 200, most: int = 64, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, length: int = 200, most: int = 1024, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per document: its id, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the remaining UTF-8 bytes.
 
@@ -340,15 +341,18 @@ def remove_repeats(
     open_runs = texts.join(listed, ["t", "n"]).select("t", "n", "text", "runs").mapInPandas(lambda b: _cut_out(b, length), _RUNS)
     grams = (*[g for g in GRAMS[1:] if g < length], length)
     listed = _stretches(open_runs, length, most, grams).groupBy("t", "n").agg(F.collect_set(F.struct("a", "b")).alias("found"))
+    # Copies lose everything, so only texts that occur once are passed on.
     whole = F.array(F.struct(F.lit(0).alias("a"), F.col("n").cast("int").alias("b")))
     gone = F.when(F.col("copies") > 1, whole).otherwise(F.coalesce("found", F.array().cast("array<struct<a:int,b:int>>")))
-    kept = (
-        texts.join(listed, ["t", "n"], "left")
-        .select("t", "n", "text", gone.alias("stretches"))
-        .mapInPandas(_without, "t long, n long, n_spans long, kept binary")
+    once = F.when(F.col("copies") == 1, F.col("text")).otherwise(F.lit(b""))
+    long = (
+        rows.filter(F.col("n") >= length)
+        .select("id", "t", "n")
+        .join(texts.join(listed, ["t", "n"], "left").select("t", "n", once.alias("text"), gone.alias("stretches")), ["t", "n"])
+        .select("id", "n", "text", "stretches")
+        .mapInPandas(_without, f"id {rows.schema['id'].dataType.simpleString()}, n long, n_spans long, kept binary")
     )
     short = rows.filter(F.col("n") < length).select("id", "n", F.lit(0).cast("long").alias("n_spans"), F.col("text").alias("kept"))
-    long = rows.filter(F.col("n") >= length).select("id", "t", "n").join(kept, ["t", "n"]).select("id", "n", "n_spans", "kept")
     return short.unionByName(long).select(
         F.col("id").alias(id_col),
         F.col("n").cast("long").alias("n_bytes"),
