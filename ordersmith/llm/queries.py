@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith.llm import personal_data, winnowing
-from ordersmith.llm.bpe import Tokenizer
+from ordersmith.llm.bpe import Tokenizer, read_ranks
 from ordersmith.llm.langid import Profiles
 from ordersmith.llm.mixing import mix
 from ordersmith.llm.quality_model import QualityModel
 from ordersmith.llm.quality_rules import judge
 from ordersmith.llm.repeated_text import remove_repeats
-from ordersmith.llm.sequence_shards import read_sequences, write_sequences
+from ordersmith.llm.sequence_shards import read_sequences, short_ids, write_sequences
 from ordersmith.llm.simhash import near_duplicates
 from ordersmith.session import new_work_dir
 
@@ -84,14 +84,15 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all documents as shards of byte-level ids in training order, and list the sequences read back.
+    """Write all documents' token ids as shards in training order, and list the sequences read back.
 
-    Ids are the UTF-8 bytes; 255, which no UTF-8 text has, ends a document.
+    Ids are 16 bits wide, and the first id that the vocabulary leaves free ends a document.
     """
     path, length = new_work_dir(spark, "sequences"), 1024
-    docs = documents(spark, tables_dir).select("doc_id", F.col("text").cast("binary").alias("ids"))
-    write_sequences(docs, path, length, end=b"\xff", key=1, per_shard=16_384)
-    return read_sequences(spark, path, length, width=1).select("place", "doc_id", F.sha2("ids", 256).alias("ids_sha256"))
+    tokens = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    docs = documents(spark, tables_dir).select("doc_id", short_ids(spark, tokens)("text").alias("ids"))
+    write_sequences(docs, path, length, end=len(tokens).to_bytes(2, "little"), key=1, per_shard=16_384)
+    return read_sequences(spark, path, length, width=2).select("place", "doc_id", F.sha2("ids", 256).alias("ids_sha256"))
 
 
 def passage_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

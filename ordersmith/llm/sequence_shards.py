@@ -17,13 +17,17 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersmith.llm.bpe import SPLIT
+
 NO_ID = -(2**63)
 HEADER = 16
 
@@ -53,6 +57,27 @@ def places(numbers: np.ndarray, total: int, key: int, rounds: int = 6) -> np.nda
     return out.astype(np.int64)
 
 
+@lru_cache(maxsize=1)
+def _encoding(tokens: tuple[bytes, ...]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ids", pat_str=SPLIT, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
+
+
+def short_ids(spark: SparkSession, tokens: list[bytes]):
+    """A column function: a text's token ids as little-endian unsigned 16-bit integers.
+
+    The vocabulary must have fewer than 65,536 tokens.  Texts are encoded once to count sequences and
+    once to write them, so this uses the tokenizer library's own encoder, the fastest at hand.
+    """
+    shared = spark.sparkContext.broadcast(tuple(tokens))
+
+    @F.pandas_udf("binary")
+    def encode(texts: pd.Series) -> pd.Series:
+        ids = _encoding(shared.value).encode_ordinary
+        return pd.Series([np.array(ids(t or ""), "<u2").tobytes() for t in texts], dtype=object)
+
+    return encode
+
+
 def write_sequences(
     docs: DataFrame,
     path: str,

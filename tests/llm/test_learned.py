@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 
 from ordersmith.llm import bpe, queries, sequence_shards, simhash
 from ordersmith.llm.components import components
@@ -91,11 +92,22 @@ def test_fingerprint_links_connect_what_all_pairs_connect(spark):
     assert all(len(g) == 1 for g in groups.values()) and len(groups) == len(set(root.values()))
 
 
-def test_sequences_are_written_once_each_and_hold_all_documents(spark, made_up):
-    found = queries.training_order(spark, made_up)
-    size = sum(len((t or "").encode()) + 1 for t in [*TEXTS, TEXTS[-1], "no id here"])
-    places = sorted(r["place"] for r in found.collect())
-    assert places == list(range(len(places))) and len(places) >= size / 1024
+def test_sequences_hold_all_documents_once(spark, made_up, tmp_path):
+    """Byte-wide ids, so that the texts can be read off the records; 255 ends a text."""
+    docs = queries.documents(spark, made_up).select("doc_id", F.col("text").cast("binary").alias("ids"))
+    total = sequence_shards.write_sequences(docs, str(tmp_path / "shards"), 100, b"\xff", key=3, per_shard=16)
+    rows = sequence_shards.read_sequences(spark, str(tmp_path / "shards"), 100, 1).collect()
+    assert sorted(r["place"] for r in rows) == list(range(total))
+    order = sequence_shards.places(np.arange(total), total, 3).tolist()
+    ids = {r["place"]: bytes(r["ids"]) for r in rows}
+    texts = Counter(b"".join(ids[p] for p in order).split(b"\xff"))
+    expected = Counter((t or "").encode() for t in [*TEXTS, TEXTS[-1], "no id here"])
+    assert +(texts - expected) == Counter({b"": texts[b""] - expected[b""]}) and not expected - texts
+
+
+def test_training_order_covers_the_table(spark, made_up):
+    places = sorted(r["place"] for r in queries.training_order(spark, made_up).collect())
+    assert places == list(range(len(places))) and places
 
 
 @pytest.mark.parametrize("total", [1, 2, 5, 1000, 4097])
