@@ -32,6 +32,8 @@ from ordersmith.session import shared_dir
 #: Bytes of the grams that anchors are chosen from, at first and where groups are divided.
 GRAMS = (64, 128, 180)
 LONGEST_RUN = 512
+#: Anchors of large groups (8 bytes each) that are sent to all executors; beyond, they are joined by a shuffle.
+MOST_BROADCAST = 1_000_000
 _RUNS = "t long, n long, start int, anchor long, run binary"
 #: Bytes that are hashed at once.
 PART = 1 << 18
@@ -298,17 +300,24 @@ def _stretches(open_runs: DataFrame, length: int, most: int, grams: tuple[int, .
     handled by dividing these runs with the next of ``grams``; by the last, only equal strings meet.
     """
     open_runs = open_runs.withColumn("kind", F.xxhash64("run")).checkpoint()
-    kinds = open_runs.groupBy("anchor", "kind").agg(F.first("run").alias("run"), F.count("*").alias("times"))
-    large = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).filter(F.col("kinds") > most).select("anchor")
-    divide = bool(grams) and large.limit(1).count() > 0
+    kinds = open_runs.select("anchor", "kind").distinct().groupBy("anchor").count()
+    large = kinds.filter(F.col("count") > most).select("anchor").checkpoint()
+    n_large = large.count()
+    divide = bool(grams) and n_large > 0
+    if n_large <= MOST_BROADCAST:  # spares a shuffle of all runs
+        large = F.broadcast(large)
+
+    def different(runs: DataFrame) -> DataFrame:
+        return runs.groupBy("anchor", "kind").agg(F.first("run").alias("run"), F.count("*").alias("times"))
+
     hits = (
-        (kinds.join(large, "anchor", "left_anti") if divide else kinds)
+        different(open_runs.join(large, "anchor", "left_anti") if divide else open_runs)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInPandas(lambda b: _repeats_of_groups(b, length), "anchor long, kind long, a int, b int")
     )
     if divide:
-        divided = kinds.join(large, "anchor", "left_semi")
+        divided = different(open_runs.join(large, "anchor", "left_semi"))
         whole = divided.filter("times > 1").select("anchor", "kind", F.lit(0).alias("a"), F.octet_length("run").alias("b"))
         parts = divided.select("anchor", "kind", "run").mapInPandas(lambda b: _divide(b, length, grams[0]), _RUNS)
         within = _stretches(parts, length, most, grams[1:]).select(F.col("t").alias("anchor"), F.col("n").alias("kind"), "a", "b")
