@@ -163,6 +163,16 @@ def valid_orders(classified: DataFrame) -> DataFrame:
     )
 
 
+def parked_orders(classified: DataFrame) -> DataFrame:
+    """Orders whose only fault is that their day and currency have no rate, with their parsed values."""
+    return classified.filter(F.col("rejection_reason") == F.lit(REASONS[8])).select("_oid", "_cid", "_day", "_amount", "_cur", "status")
+
+
+def released_orders(parked: DataFrame, rates: DataFrame, *keep: str) -> DataFrame:
+    """Parked orders that ``rates`` (_day, _cur, _rate; one row per key) has a rate for, as valid orders."""
+    return parked.join(rates, ["_day", "_cur"]).select(*[e.alias(name) for name, e in valid_order_columns().items()], *keep)
+
+
 def rejected_orders(classified: DataFrame, raw_columns: list[str] | None = None) -> DataFrame:
     """Rejected raw rows, unmodified, with their single reason."""
     cols = raw_columns or ["_src_seq", *ORDER_TEXT_COLUMNS]

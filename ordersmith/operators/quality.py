@@ -7,10 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersmith.functions import utc_day
+from ordersmith.functions import sum_cents, to_usd, utc_day
 from ordersmith.functions.money import BASE_CURRENCY
 from ordersmith.operators.joins import spread_join
 from ordersmith.operators.orders import REASONS, classify, fx_lookup, with_status
+from ordersmith.operators.rates import usable_rates
 from ordersmith.schemas import ORDER_TEXT_COLUMNS
 
 MISSING_RATE = REASONS[8]
@@ -119,18 +120,49 @@ def watermark(run_log: DataFrame):
     return run_log.filter(F.col("status") == "success").agg(F.max("started_at")).first()[0]
 
 
-def incremental_extract(raw_orders: DataFrame, run_log: DataFrame) -> DataFrame:
-    """Raw orders that arrived strictly after the watermark (all when there is none).
+def arrived_after(orders: DataFrame, mark) -> DataFrame:
+    """Orders that arrived strictly after ``mark`` (all when it is None).
 
-    The watermark becomes a literal, so the filter is pushed to the Parquet
+    The mark becomes a literal, so the filter is pushed to the Parquet
     scan and row groups entirely before it are skipped.
     """
-    mark = watermark(run_log)
+    return orders if mark is None else orders.filter(F.col("ingested_at") > F.lit(mark).cast("timestamp"))
+
+
+def incremental_extract(raw_orders: DataFrame, run_log: DataFrame) -> DataFrame:
+    """Raw orders that arrived strictly after the watermark (all when there is none)."""
     cols = ["_src_seq", *ORDER_TEXT_COLUMNS, "ingested_at"]
-    orders = with_status(raw_orders)
-    if mark is None:
-        return orders.select(*cols)
-    return orders.filter(F.col("ingested_at") > F.lit(mark).cast("timestamp")).select(*cols)
+    return arrived_after(with_status(raw_orders), watermark(run_log)).select(*cols)
+
+
+def proposed_keys(proposed: DataFrame) -> DataFrame:
+    """Days and currencies with usable proposed rates: their number, and the rate where there is only one."""
+    keys = usable_rates(proposed).groupBy(F.col("rate_date").alias("_day"), F.col("currency_key").alias("_cur"))
+    counted = keys.agg(F.count(F.lit(1)).alias("usable_rates"), F.min("rate").alias("_rate"))
+    return counted.withColumn("_rate", F.when(F.col("usable_rates") == 1, F.col("_rate")))
+
+
+def rate_backfill_preview(parked: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Per currency and day that lack a rate: how many orders wait, and what the proposed rates would release.
+
+    A key with several usable rates releases nothing, even if they are equal, since repeated keys are refused.
+    """
+    offered = parked.join(proposed_keys(proposed), ["_day", "_cur"], "left")
+    return offered.groupBy(F.col("_cur").alias("currency"), F.col("_day").alias("order_date")).agg(
+        F.count(F.lit(1)).alias("waiting_orders"),
+        F.coalesce(F.max("usable_rates"), F.lit(0)).cast("bigint").alias("usable_rates"),
+        F.max("_rate").alias("proposed_rate"),
+        F.count("_rate").alias("released_orders"),
+        F.coalesce(sum_cents(to_usd(F.col("_amount"), F.col("_rate"))), F.lit(0.0)).alias("released_usd"),
+    )
+
+
+def rate_backfill_overlaps(proposed: DataFrame, current: DataFrame) -> DataFrame:
+    """Proposed days and currencies that already have a usable rate."""
+    held = usable_rates(current).select(F.col("rate_date").alias("_day"), F.col("currency_key").alias("_cur"), F.col("rate").alias("current_rate"))
+    return proposed_keys(proposed).join(held, ["_day", "_cur"]).select(
+        F.col("_cur").alias("currency"), F.col("_day").alias("rate_date"), "usable_rates", F.col("_rate").alias("proposed_rate"), "current_rate"
+    )
 
 
 QUARANTINED_ORDER_SCHEMA = (

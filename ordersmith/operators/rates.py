@@ -25,13 +25,14 @@ class DuplicateRateKeysError(ValueError):
     """Two usable rates share a (day, currency) key."""
 
 
-def usable_rates(raw: DataFrame) -> DataFrame:
-    """Rows with an instant date, a non-empty currency and a rate above 0 (keys may repeat)."""
+def usable_rates(raw: DataFrame, *keep: str) -> DataFrame:
+    """Rows with an instant date, a non-empty currency and a rate above 0 (keys may repeat), and columns to ``keep``."""
     require_columns(raw, EXCHANGE_RATES)
     parsed = raw.select(
         parse_day(F.col("date")).alias("rate_date"),
         normalize_currency(F.col("currency")).alias("currency_key"),
         parse_double(F.col("rate_to_usd")).alias("rate"),
+        *keep,
     )
     return parsed.filter(
         F.col("rate_date").isNotNull()

@@ -85,6 +85,30 @@ def top_customers(report: DataFrame, n: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("bigint").alias("rank"), *CLV_COLUMNS).orderBy("rank")
 
 
+def cohort_retention(dim: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per signup month and months since: the share of its customers with completed orders.
+
+    Facts are reduced to one row per customer and month before the join, so a customer with very many
+    orders costs no more than one with a few.
+    """
+    def month_number(day: str):
+        return F.year(day) * 12 + F.month(day)
+
+    members = dim.filter(F.col("signup_date").isNotNull()).select(
+        "customer_id", month_label(F.col("signup_date")).alias("customer_cohort"), month_number("signup_date").alias("_signup")
+    ).distinct()
+    sizes = members.groupBy("customer_cohort").agg(F.count("customer_id").alias("cohort_customers"))
+    active = facts.filter((F.col("status") == F.lit(COMPLETED_STATUS)) & F.col("order_date").isNotNull())
+    active = active.select("customer_id", month_number("order_date").alias("_month")).distinct()
+    counts = members.join(active, "customer_id").groupBy(
+        "customer_cohort", (F.col("_month") - F.col("_signup")).cast("bigint").alias("months_since_signup")
+    ).agg(F.count(F.lit(1)).alias("active_customers"))
+    return counts.join(sizes, "customer_cohort").select(
+        "customer_cohort", "months_since_signup", "cohort_customers", "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
+    )
+
+
 def monthly_completed_revenue(facts: DataFrame) -> DataFrame:
     """Completed facts per order month and currency: count and exact USD sum."""
     return (

@@ -34,6 +34,7 @@ from ordersmith.operators import customers as customer_ops
 from ordersmith.operators import orders as order_ops
 from ordersmith.operators import rates as rate_ops
 from ordersmith.operators import reports
+from ordersmith.operators.quality import arrived_after
 from ordersmith.operators.upserts import upsert
 from ordersmith.sources.raw import SourceSpec, Snapshot, extract_snapshot, require_columns
 from ordersmith.sources.warehouse import RunIdError, Warehouse, check_run_id, conform
@@ -98,8 +99,12 @@ def build_batch(
     snapshot: Snapshot,
     stage_to: str | None = None,
     check_known_customers: bool = True,
+    since: datetime | None = None,
 ) -> Batch:
-    """Clean customers and classify orders; stage both when a folder is given."""
+    """Clean customers and classify orders; stage both when a folder is given.
+
+    With ``since``, the batch has only the orders that arrived after it, judged against all others.
+    """
     spark = snapshot.orders.sparkSession
     customers = customer_ops.clean_customers(snapshot.customers)
     if stage_to:
@@ -108,6 +113,7 @@ def build_batch(
     side = rate_ops.lookup_side(snapshot.rates)
     known = customers if check_known_customers else None
     classified = order_ops.classify(snapshot.orders, snapshot.rates, known, rate_side=side)
+    classified = arrived_after(classified, since)
     classified = classified.select(*_classified_columns(classified))
     if stage_to:
         classified.write.mode("errorifexists").parquet(f"{stage_to}/classified_orders")
@@ -289,8 +295,12 @@ def etl_run(
     clock: Clock = utc_now,
     check_known_customers: bool = True,
     after_step: Callable[[str], None] | None = None,
+    since: datetime | None = None,
 ) -> RunSummary:
-    """One whole run: extract, clean, classify, load, log.  Returns its summary."""
+    """One whole run: extract, clean, classify, load, log.  Returns its summary.
+
+    With ``since``, only orders that arrived after it are loaded and counted.
+    """
     spark = warehouse.spark
     run_id = check_run_id(run_id or str(uuid.uuid4()))
     if warehouse.run_id_used(run_id):
@@ -302,8 +312,8 @@ def etl_run(
         for name in (S.RAW_CUSTOMERS, S.RAW_ORDERS, S.EXCHANGE_RATES):
             require_columns(snapshot.relation(name), name)
         source_customers = _source_count(snapshot.customers)
-        source_orders = _source_count(snapshot.orders)
-        batch = build_batch(snapshot, staging_dir(warehouse, run_id), check_known_customers)
+        source_orders = _source_count(arrived_after(snapshot.orders, since))
+        batch = build_batch(snapshot, staging_dir(warehouse, run_id), check_known_customers, since)
     except Exception as exc:
         log_failure(warehouse, run_id, started, clock(), source_customers, source_orders, exc)
         raise

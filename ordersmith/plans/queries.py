@@ -283,6 +283,25 @@ def etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return etl.summary_frame(spark, summary)
 
 
+def etl_incremental_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One run that loads only the orders that arrived since the last successful one; its summary row.
+
+    A failed run has logged its ``failed`` row and published nothing; it reports no summary row.
+    """
+    wh = _fresh_warehouse(spark, tables_dir)
+    since = quality.watermark(wh.run_log())
+    try:
+        done = etl.etl_run(wh, specs_in_folder(tables_dir), since=since)
+        loaded = done.orders_upserted + done.rejected_orders
+        rows = [(done.run_id, since, loaded, done.customers_upserted, done.orders_upserted, done.rejected_orders)]
+    except (ValueError, FileNotFoundError):
+        rows = []
+    return spark.createDataFrame(
+        rows,
+        "run_id string, watermark timestamp, source_orders bigint, customers_upserted bigint, orders_upserted bigint, rejected_orders bigint",
+    )
+
+
 def atomic_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of each warehouse table after one all-or-nothing load."""
     wh, _ = _run(spark, tables_dir)
@@ -489,6 +508,11 @@ def top_clv_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_customers(reports.clv_report(_dim(spark, tables_dir), _facts(spark, tables_dir), ordered=False))
 
 
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each signup cohort with completed orders, by months since signup."""
+    return reports.cohort_retention(table(spark, tables_dir, S.DIM_CUSTOMERS), table(spark, tables_dir, S.FCT_ORDERS))
+
+
 def monthly_completed_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_completed_revenue(_facts(spark, tables_dir))
 
@@ -539,6 +563,26 @@ def incremental_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.incremental_extract(snapshot(spark, tables_dir).orders, _log(spark, tables_dir))
 
 
+def _proposed_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/rate_updates.parquet")
+
+
+def rate_backfill_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the rates in ``rate_updates`` would release, per currency and day that lack one."""
+    return quality.rate_backfill_preview(order_ops.parked_orders(classified(spark, tables_dir)), _proposed_rates(spark, tables_dir))
+
+
+def rate_backfill_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The orders that the rates in ``rate_updates`` would release, with their USD amounts."""
+    rates = quality.proposed_keys(_proposed_rates(spark, tables_dir)).filter(F.col("_rate").isNotNull())
+    return order_ops.released_orders(order_ops.parked_orders(classified(spark, tables_dir)), rates).orderBy("order_id")
+
+
+def rate_backfill_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rates in ``rate_updates`` for days and currencies that already have one, which a load would refuse."""
+    return quality.rate_backfill_overlaps(_proposed_rates(spark, tables_dir), snapshot(spark, tables_dir).rates)
+
+
 # ------------------------------------------------------------------ approximate aggregates
 def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_distinct_customers_by_month(clean_orders(spark, tables_dir))
@@ -584,8 +628,7 @@ def run_order_intake(spark: SparkSession, tables_dir: str) -> "intake.OrderIntak
     work = new_work_dir(spark, "intake")
     known = intake.stage_static_customers(customer_ops.clean_customers(snap.customers), work)
     state = intake.OrderIntake(spark, work, known, rate_ops.lookup_side(snap.rates))
-    stream = intake.raw_order_stream(spark, intake.single_file_pattern(f"{tables_dir.rstrip('/')}/raw_orders.parquet"))
-    intake.run_intake(stream, state, f"{work}/checkpoint")
+    state.run(intake.file_stream(spark, intake.single_file_pattern(f"{tables_dir.rstrip('/')}/raw_orders.parquet")))
     return state
 
 
@@ -604,6 +647,15 @@ def stream_usd_revenue_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_order_intake(spark, tables_dir).usd_revenue_daily()
 
 
+def stream_rate_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders released by exchange rates that arrive as a stream, after all of it has been processed."""
+    parked = order_ops.parked_orders(classified(spark, tables_dir))
+    state = intake.RateReleases(spark, new_work_dir(spark, "rate-updates"), parked)
+    updates = intake.single_file_pattern(f"{tables_dir.rstrip('/')}/rate_updates.parquet")
+    state.run(intake.file_stream(spark, updates, intake.RATE_UPDATES_SCHEMA))
+    return state.released()
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

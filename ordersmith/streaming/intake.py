@@ -1,28 +1,19 @@
-"""Order intake as a stream: classify raw orders as they arrive.
-
-A Structured Streaming query reads raw order files (any file or message
-source works) and hands each micro-batch to :meth:`OrderIntake.process_batch`
-through ``foreachBatch``.  Customers and rates are static sides: clean
-customers are joined, rates are broadcast after their key check.
-
-Every row gets the rules that need only the row and the static sides (1, 2
-and 4-9).  Rule 3 needs history: a batch's integer ids are counted (partial
-aggregation) and looked up among earlier arrivals; when an id now has more
-than one copy, the new copies *and* the earlier ones are reassigned to
-``duplicate_order_id``, which withdraws an earlier valid copy.
-
-State lives in plain Parquet tables under ``state_dir``, one folder per
-micro-batch id::
-
-    arrivals/batch_id=N      the batch's rows with parsed values and row-level reason
-    assignments/batch_id=N   (_src_seq, rejection_reason) set in batch N
-    reject_deltas/batch_id=N +/- counts per (arrival hour, reason)
-    revenue_deltas/batch_id=N +/- completed orders and cents per order day
-
-A batch's folders are rewritten whole when Spark replays that batch after a
-restart (it reuses the batch id recorded in its checkpoint), so nothing is
-lost or counted twice.  The current reason of a row is its latest
-assignment; hourly reject counts and daily revenue are sums of deltas.
+"""Raw orders and published exchange rates as streams.
+
+:class:`OrderIntake` classifies orders as they arrive, with two queries over the same source:
+
+* one gives every row the rules that need only the row, the customers and the rates, and appends it
+  to the table ``arrivals``;
+* one counts the rows of each integer order id in Spark's state store and appends ids that have come
+  more than once to ``repeated_ids``.
+
+:class:`RateReleases` counts the usable rates of each day and currency in the same way, and appends
+every count that changes to ``published_rates``.
+
+No batch looks at earlier rows, so its cost follows its own size.  What a later row changes is
+settled when results are read: a repeated id withdraws an order accepted earlier, and a second rate
+for a key withdraws the orders that the first released.  Stopped queries resume from their
+checkpoints.  A batch that is replayed appends the same ids or counts again, which changes no result.
 """
 
 from __future__ import annotations
@@ -30,141 +21,87 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordersmith import schemas as S
-from ordersmith.functions import utc_hour
-from ordersmith.functions.money import COMPLETED_STATUS, cents
+from ordersmith.functions import parse_integer_id, utc_hour
+from ordersmith.functions.money import COMPLETED_STATUS, sum_cents
 from ordersmith.operators import orders as order_ops
 from ordersmith.operators.joins import spread_join
+from ordersmith.operators.rates import usable_rates
 from ordersmith.operators.upserts import upsert
 
 DUPLICATE = order_ops.REASONS[2]
-CHANGE_COLUMNS = ["ingested_at", "_day", "status", "_amount", "_cur", "_rate"]
-ARRIVAL_COLUMNS = ["_src_seq", *S.ORDER_TEXT_COLUMNS, "ingested_at", "_oid", "_cid", "_day", "_amount", "_cur", "_rate"]
+ORDERS_SCHEMA = (
+    "_src_seq bigint, order_id string, customer_id string, order_date string, total_amount string, "
+    "currency string, status string, ingested_at timestamp"
+)
+ARRIVALS_SCHEMA = (
+    f"{ORDERS_SCHEMA}, _oid bigint, _cid bigint, _day date, _amount double, _cur string, _rate double, rejection_reason string"
+)
+RATE_UPDATES_SCHEMA = "update_id bigint, date string, currency string, rate_to_usd string, published_at timestamp"
+PUBLISHED_RATES_SCHEMA = "_day date, _cur string, rates bigint, _rate double, released_at timestamp"
+
+
+def _start(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Process everything available now, then stop; restarting resumes from ``checkpoint``."""
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def _appending(changes: DataFrame, path: str) -> DataStreamWriter:
+    """Append the groups that each batch changes to the table at ``path``."""
+    return changes.writeStream.outputMode("update").foreachBatch(lambda batch, _: batch.write.mode("append").parquet(path))
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a stream appends to; empty before its first batch."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 @dataclass
 class OrderIntake:
-    """Micro-batch processor and readers of the intake state."""
+    """Orders classified as they arrive; ``state_dir`` is a shared folder that a restart names again."""
 
     spark: SparkSession
     state_dir: str
     known_customers: DataFrame
     rate_side: DataFrame
 
-    # ------------------------------------------------------------ state tables
-    def _path(self, table: str, batch_id: int | None = None) -> str:
-        base = f"{self.state_dir}/{table}"
-        return base if batch_id is None else f"{base}/batch_id={batch_id}"
-
-    def _read(self, table: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._path(table))
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-
-    def _write(self, table: str, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self._path(table, batch_id))
-
-    # ------------------------------------------------------------ processing
-    def _row_level(self, batch: DataFrame) -> DataFrame:
-        """Rules 1, 2 and 4-9 (rule 3 needs the history and is applied afterwards)."""
-        parsed = order_ops.parse_orders(batch).withColumn("_copies", F.lit(None).cast("bigint"))
+    def run(self, orders: DataFrame) -> None:
+        """Process all orders that have arrived since the last call."""
+        ids = orders.select(parse_integer_id(F.col("order_id")).alias("_oid")).filter(F.col("_oid").isNotNull())
+        repeated = ids.groupBy("_oid").count().filter(F.col("count") > 1).select("_oid")
+        arrivals = self._judged(orders).writeStream.format("parquet").option("path", f"{self.state_dir}/arrivals")
+        started = [
+            _start(arrivals, f"{self.state_dir}/checkpoints/arrivals"),
+            _start(_appending(repeated, f"{self.state_dir}/repeated_ids"), f"{self.state_dir}/checkpoints/repeated_ids"),
+        ]
+        for query in started:
+            query.awaitTermination()
+
+    def _judged(self, orders: DataFrame) -> DataFrame:
+        """Orders with the first rule they break, but for the one on repeated ids."""
+        parsed = order_ops.parse_orders(orders).withColumn("_copies", F.lit(None).cast("bigint"))
         known = self.known_customers.select(F.col("customer_id").alias("_known_id"), F.lit(True).alias("_known"))
         joined = order_ops.lookup_join(parsed, F.col("_cid"), known, "_known_id", F.col("_src_seq"))
         joined = joined.join(self.rate_side, ["_day", "_cur"], "left")
-        return joined.withColumn("_base_reason", order_ops.reason_column(True))
-
-    def _latest(self, assignments: DataFrame) -> DataFrame:
-        w = Window.partitionBy("_src_seq").orderBy(F.col("batch_id").desc())
-        return assignments.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Classify one micro-batch and record its effects (safe to replay)."""
-        self._write("arrivals", batch_id, self._row_level(batch).select(*ARRIVAL_COLUMNS, "_base_reason"))
-        arrivals = self._read("arrivals")
-        rows = arrivals.filter(F.col("batch_id") == batch_id)
-        earlier = arrivals.filter(F.col("batch_id") < batch_id)
-
-        new_ids = rows.filter(F.col("_oid").isNotNull()).groupBy("_oid").agg(F.count(F.lit(1)).alias("_new"))
-        old_ids = (
-            earlier.join(new_ids.select("_oid"), "_oid", "left_semi")
-            .groupBy("_oid").agg(F.count(F.lit(1)).alias("_old"))
-        )
-        dup_ids = (
-            new_ids.join(old_ids, "_oid", "left")
-            .filter(F.col("_new") + F.coalesce(F.col("_old"), F.lit(0)) > 1)
-            .select("_oid", F.lit(True).alias("_dup"))
-        )
-        fresh = spread_join(rows, F.col("_oid"), dup_ids, "_oid", "left", F.col("_src_seq")).select(
-            "_src_seq",
-            F.when(F.col("_dup"), F.lit(DUPLICATE)).otherwise(F.col("_base_reason")).alias("rejection_reason"),
-            *CHANGE_COLUMNS,
-            F.lit(None).cast("string").alias("_old_reason"),
-            F.lit(False).alias("_earlier"),
-        )
-        self._write("assignments", batch_id, fresh.unionByName(self._reassigned(earlier, dup_ids, batch_id)))
-        changes = self._read("assignments").filter(F.col("batch_id") == batch_id)
-        self._write("reject_deltas", batch_id, self._reject_deltas(changes))
-        self._write("revenue_deltas", batch_id, self._revenue_deltas(changes))
-
-    def _reassigned(self, earlier: DataFrame, dup_ids: DataFrame, batch_id: int) -> DataFrame:
-        """Earlier copies of ids that became duplicates, with their previous reason."""
-        hit = earlier.join(dup_ids, "_oid", "left_semi")
-        assignments = self._read("assignments")
-        if assignments is None:
-            hit = hit.withColumn("_old_reason", F.lit(None).cast("string"))
-        else:
-            before = self._latest(
-                assignments.filter(F.col("batch_id") < batch_id).select("_src_seq", "rejection_reason", "batch_id")
-            ).select("_src_seq", F.col("rejection_reason").alias("_old_reason"))
-            hit = hit.join(before, "_src_seq", "left")
-        return (
-            hit.filter(F.col("_old_reason").isNull() | (F.col("_old_reason") != F.lit(DUPLICATE)))
-            .select(
-                "_src_seq", F.lit(DUPLICATE).alias("rejection_reason"), *CHANGE_COLUMNS, "_old_reason",
-                F.lit(True).alias("_earlier"),
-            )
-        )
-
-    @staticmethod
-    def _reject_deltas(changes: DataFrame) -> DataFrame:
-        hour = utc_hour(F.col("ingested_at"))
-        plus = changes.filter(F.col("rejection_reason").isNotNull()).select(
-            hour.alias("arrival_hour"), "rejection_reason", F.lit(1).cast("bigint").alias("n")
-        )
-        minus = changes.filter(F.col("_old_reason").isNotNull()).select(
-            hour.alias("arrival_hour"), F.col("_old_reason").alias("rejection_reason"), F.lit(-1).cast("bigint").alias("n")
-        )
-        return plus.unionByName(minus).groupBy("arrival_hour", "rejection_reason").agg(F.sum("n").alias("n"))
-
-    @staticmethod
-    def _revenue_deltas(changes: DataFrame) -> DataFrame:
-        completed = F.col("status") == F.lit(COMPLETED_STATUS)
-        usd = order_ops.to_usd(F.col("_amount"), order_ops.rate_used(F.col("_cur"), F.col("_rate")))
-        became_valid = completed & ~F.col("_earlier") & F.col("rejection_reason").isNull()
-        # An earlier copy that was valid (no previous reason) and is now withdrawn.
-        withdrawn = completed & F.col("_earlier") & F.col("_old_reason").isNull()
-        sign = F.when(became_valid, F.lit(1)).when(withdrawn, F.lit(-1)).otherwise(F.lit(0))
-        return (
-            changes.withColumn("_sign", sign)
-            .filter(F.col("_sign") != 0)
-            .groupBy(F.col("_day").alias("order_date"))
-            .agg(F.sum("_sign").cast("bigint").alias("orders"), F.sum(cents(usd) * F.col("_sign")).alias("cents_usd"))
-        )
-
-    # ------------------------------------------------------------ readers
+        columns = [c.split()[0] for c in ARRIVALS_SCHEMA.split(", ")]
+        return joined.withColumn("rejection_reason", order_ops.reason_column(True)).select(columns)
+
     def current(self) -> DataFrame:
-        """Every arrived row with its current reason."""
-        arrivals = self._read("arrivals")
-        latest = self._latest(self._read("assignments").select("_src_seq", "rejection_reason", "batch_id"))
-        latest = latest.select("_src_seq", "rejection_reason")
-        return arrivals.drop("batch_id", "_base_reason").join(latest, "_src_seq")
+        """Every arrived row with its reason as of now."""
+        arrivals = _read(self.spark, f"{self.state_dir}/arrivals", ARRIVALS_SCHEMA)
+        repeated = _read(self.spark, f"{self.state_dir}/repeated_ids", "_oid bigint").distinct().withColumn("_repeated", F.lit(True))
+        joined = spread_join(arrivals, F.col("_oid"), repeated, "_oid", "left", F.col("_src_seq"))
+        reason = F.when(F.col("_repeated"), F.lit(DUPLICATE)).otherwise(F.col("rejection_reason"))
+        return joined.withColumn("rejection_reason", reason).drop("_repeated")
 
     def valid_orders(self) -> DataFrame:
         return order_ops.valid_orders(self.current())
@@ -173,21 +110,38 @@ class OrderIntake:
         return order_ops.rejected_orders(self.current())
 
     def reject_counts_hourly(self) -> DataFrame:
-        return (
-            self._read("reject_deltas").groupBy("arrival_hour", "rejection_reason")
-            .agg(F.sum("n").cast("bigint").alias("n")).filter(F.col("n") != 0)
-        )
+        rejected = self.current().filter(F.col("rejection_reason").isNotNull())
+        return rejected.groupBy(utc_hour(F.col("ingested_at")).alias("arrival_hour"), "rejection_reason").agg(F.count(F.lit(1)).alias("n"))
 
     def usd_revenue_daily(self) -> DataFrame:
-        return (
-            self._read("revenue_deltas").groupBy("order_date")
-            .agg(F.sum("orders").cast("bigint").alias("orders"), F.round(F.sum("cents_usd"), 2).cast("double").alias("usd_value"))
-            .filter(F.col("orders") != 0)
-        )
+        completed = self.valid_orders().filter(F.col("status") == F.lit(COMPLETED_STATUS))
+        return completed.groupBy("order_date").agg(F.count(F.lit(1)).alias("orders"), sum_cents(F.col("usd_amount")).alias("usd_value"))
 
-    def facts_view(self, stored_facts: DataFrame) -> DataFrame:
-        """Stored facts with the stream's current valid orders upserted."""
-        return upsert(stored_facts, self.valid_orders(), "order_id", S.FCT_ORDERS)
+    def facts(self, stored: DataFrame) -> DataFrame:
+        """Stored facts with the orders that are valid as of now upserted."""
+        return upsert(stored, self.valid_orders(), "order_id", S.FCT_ORDERS)
+
+
+@dataclass
+class RateReleases:
+    """Orders that lack a rate, released as rates for their exact day and currency are published."""
+
+    spark: SparkSession
+    state_dir: str
+    parked: DataFrame
+
+    def run(self, updates: DataFrame) -> None:
+        """Process all rates that have been published since the last call."""
+        keys = usable_rates(updates, "published_at").groupBy(F.col("rate_date").alias("_day"), F.col("currency_key").alias("_cur"))
+        counts = keys.agg(F.count(F.lit(1)).alias("rates"), F.min("rate").alias("_rate"), F.min("published_at").alias("released_at"))
+        _start(_appending(counts, f"{self.state_dir}/published_rates"), f"{self.state_dir}/checkpoints/rates").awaitTermination()
+
+    def released(self) -> DataFrame:
+        """Valid orders at the only usable rate of their day and currency, and when it was published."""
+        counts = _read(self.spark, f"{self.state_dir}/published_rates", PUBLISHED_RATES_SCHEMA)
+        latest = counts.groupBy("_day", "_cur").agg(F.max(F.struct("rates", "_rate", "released_at")).alias("last"))
+        single = latest.filter(F.col("last.rates") == 1).select("_day", "_cur", "last._rate", "last.released_at")
+        return order_ops.released_orders(self.parked, single, "released_at")
 
 
 def single_file_pattern(path: str) -> str:
@@ -203,29 +157,9 @@ def stage_static_customers(customers: DataFrame, state_dir: str) -> DataFrame:
     return customers.sparkSession.read.parquet(path)
 
 
-def raw_order_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Raw order files under ``path`` (a folder or glob) as a stream with the declared schema."""
-    reader = spark.readStream.schema(RAW_ORDERS_STREAM_SCHEMA)
+def file_stream(spark: SparkSession, path: str, schema: str = ORDERS_SCHEMA, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files under ``path`` (a folder or glob) as a stream with a declared schema."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(path)
-
-
-def run_intake(stream: DataFrame, intake: OrderIntake, checkpoint: str) -> StreamingQuery:
-    """Process everything available now, then stop; restarting resumes from ``checkpoint``."""
-    query = (
-        stream.writeStream.foreachBatch(intake.process_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
-
-
-RAW_ORDERS_STREAM_SCHEMA = (
-    "_src_seq bigint, order_id string, customer_id string, order_date string, total_amount string, "
-    "currency string, status string, ingested_at timestamp"
-)
-
-__all__ = ["OrderIntake", "raw_order_stream", "run_intake"]

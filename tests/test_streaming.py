@@ -10,6 +10,7 @@ import datetime as dt
 from ordersmith import schemas as S
 from ordersmith.operators import customers as C
 from ordersmith.operators import orders as O
+from ordersmith.operators import quality as Q
 from ordersmith.operators import rates as R
 from ordersmith.session import new_work_dir
 from ordersmith.streaming import intake as I
@@ -61,20 +62,21 @@ def _batch_truth(spark, clean, rates):
 def test_stream_in_batches_with_restart_equals_batch_result(spark):
     state, clean, rates, work = _setup(spark)
     landing = f"{work}/landing"
-    checkpoint = f"{work}/checkpoint"
     for i, rows in enumerate(ARRIVALS[:2]):
         _orders(spark, rows).write.parquet(f"{landing}/part-{i}")
-    I.run_intake(I.raw_order_stream(spark, f"{landing}/*", files_per_batch=1), state, checkpoint)
-    # The query stopped; the last file lands afterwards and the restarted query resumes.
+    state.run(I.file_stream(spark, f"{landing}/*", files_per_batch=1))
+    early = {r["order_id"]: r["usd_amount"] for r in state.valid_orders().collect()}
+    assert early == {1: 10.0, 3: 25.0}
+    # The queries stopped; the last file lands afterwards and restarted ones resume.
     _orders(spark, ARRIVALS[2]).write.parquet(f"{landing}/part-2")
-    I.run_intake(I.raw_order_stream(spark, f"{landing}/*", files_per_batch=1), state, checkpoint)
+    state = I.OrderIntake(spark, work, state.known_customers, state.rate_side)
+    state.run(I.file_stream(spark, f"{landing}/*", files_per_batch=1))
 
     truth = _batch_truth(spark, clean, rates)
     assert sorted(tuple(r) for r in state.valid_orders().collect()) == sorted(tuple(r) for r in O.valid_orders(truth).collect())
-    got = {r["_src_seq"]: r["rejection_reason"] for r in state.rejected_orders().collect()}
-    want = {r["_src_seq"]: r["rejection_reason"] for r in O.rejected_orders(truth).collect()}
-    assert got == want
-    assert got[1] == "duplicate_order_id" and got[6] == "duplicate_order_id" and got[2] == "duplicate_order_id"
+    got = sorted((r["_src_seq"], r["rejection_reason"]) for r in state.rejected_orders().collect())
+    assert got == sorted((r["_src_seq"], r["rejection_reason"]) for r in O.rejected_orders(truth).collect())
+    assert {(1, "duplicate_order_id"), (6, "duplicate_order_id"), (2, "duplicate_order_id")} <= set(got)
 
     hourly = {(r["arrival_hour"], r["rejection_reason"]): r["n"] for r in state.reject_counts_hourly().collect()}
     naive = {h: _at(h).replace(tzinfo=None) for h in (0, 1, 2, 9600)}
@@ -89,18 +91,48 @@ def test_stream_in_batches_with_restart_equals_batch_result(spark):
     revenue = {r["order_date"]: (r["orders"], r["usd_value"]) for r in state.usd_revenue_daily().collect()}
     assert revenue == {dt.date(2023, 1, 2): (1, 25.0)}
 
-    # Facts seen through the stream: a stored copy of withdrawn order 1 stays as stored, order 3 is upserted.
+    # A stored copy of withdrawn order 1 stays as stored, order 3 is upserted.
     stored = spark.createDataFrame([(1, 10, dt.date(2023, 1, 1), 10.0, "USD", "COMPLETED", 1.0, 10.0)], S.FCT_ORDERS_SCHEMA)
-    facts = {r["order_id"]: r["usd_amount"] for r in state.facts_view(stored).collect()}
+    facts = {r["order_id"]: r["usd_amount"] for r in state.facts(stored).collect()}
     assert facts == {1: 10.0, 3: 25.0}
 
 
-def test_replayed_batch_is_not_counted_twice(spark):
-    state, clean, rates, _ = _setup(spark)
-    for i, rows in enumerate(ARRIVALS):
-        state.process_batch(_orders(spark, rows), i)
-        if i == 1:
-            state.process_batch(_orders(spark, rows), i)
-    revenue = {r["order_date"]: (r["orders"], r["usd_value"]) for r in state.usd_revenue_daily().collect()}
-    assert revenue == {dt.date(2023, 1, 2): (1, 25.0)}
-    assert state.current().count() == sum(len(b) for b in ARRIVALS)
+def test_intake_without_orders_is_empty(spark):
+    state, *_ = _setup(spark)
+    assert state.valid_orders().count() == 0 and state.reject_counts_hourly().count() == 0
+
+
+UPDATE_COLS = ["update_id", "date", "currency", "rate_to_usd", "published_at"]
+#: Made-up rates: one usable, one for another day, one unusable; later a second one for the first key.
+PUBLISHED = [
+    [(1, "2023-03-01", " eur", "1.5", _at(0)), (2, "2023-03-02", "GBP", "2", _at(0)), (3, "2023-03-03", "GBP", "pending", _at(0))],
+    [(4, "2023-03-01", "EUR", "1.5", _at(5)), (5, "2023-03-03", "GBP", "1.25", _at(6))],
+]
+
+
+def _parked(spark):
+    rows = [(1, 10, dt.date(2023, 3, 1), 2.0, "EUR", None), (2, 10, dt.date(2023, 3, 3), 4.0, "GBP", "PENDING"),
+            (3, 11, dt.date(2023, 3, 3), 8.0, "EUR", None)]
+    return spark.createDataFrame(rows, "_oid bigint, _cid bigint, _day date, _amount double, _cur string, status string")
+
+
+def test_published_rates_release_orders_until_a_second_rate_arrives(spark):
+    work = new_work_dir(spark, "rates-test")
+    state = I.RateReleases(spark, work, _parked(spark))
+    seen = []
+    for i, rows in enumerate(PUBLISHED):
+        text_frame(spark, UPDATE_COLS, rows, {"update_id": "bigint", "published_at": "timestamp"}).write.parquet(f"{work}/landing/part-{i}")
+        state.run(I.file_stream(spark, f"{work}/landing/*", I.RATE_UPDATES_SCHEMA))
+        seen.append([(r["order_id"], r["usd_amount"], r["released_at"]) for r in state.released().collect()])
+    assert seen == [[(1, 3.0, _at(0).replace(tzinfo=None))], [(2, 5.0, _at(6).replace(tzinfo=None))]]
+
+
+def test_backfill_preview_of_proposed_rates(spark):
+    proposed = text_frame(spark, UPDATE_COLS, PUBLISHED[0] + PUBLISHED[1], {"update_id": "bigint", "published_at": "timestamp"})
+    assert sorted(tuple(r) for r in Q.rate_backfill_preview(_parked(spark), proposed).collect()) == [
+        ("EUR", dt.date(2023, 3, 1), 1, 2, None, 0, 0.0),
+        ("EUR", dt.date(2023, 3, 3), 1, 0, None, 0, 0.0),
+        ("GBP", dt.date(2023, 3, 3), 1, 1, 1.25, 1, 5.0),
+    ]
+    current = text_frame(spark, ["date", "currency", "rate_to_usd"], [("2023-03-02", "gbp", "1.9"), ("2023-03-01", "GBP", "1.8")])
+    assert [tuple(r) for r in Q.rate_backfill_overlaps(proposed, current).collect()] == [("GBP", dt.date(2023, 3, 2), 1, 2.0, 1.9)]
