@@ -14,17 +14,19 @@ import base64
 import functools
 import re
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: How the rank files' tokenizers split a text into pieces.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Pieces and words whose ids are remembered, about 50 MB in each Python worker.
+MOST_KNOWN = 250_000
 BETWEEN_SPACES = re.compile(r"(?:\s|^) (?:\s|$)").search
 
 
@@ -64,7 +66,6 @@ class Codec:
         ]
         self.pairs: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
-        self.known_pieces: dict[str, bytes] = {}
 
     def merged(self, data: bytes) -> list[int]:
         """The ids that merging the lowest-ranked neighbours again and again gives."""
@@ -87,7 +88,7 @@ class Codec:
         fits = self.pairs.get(pair)
         if fits is None:
             fits = self.merged(self.tokens[left] + self.tokens[right]) == [left, right]
-            _remember(self.pairs, pair, fits, 1_000_000)
+            _remember(self.pairs, pair, fits, 250_000)
         return fits
 
     def encode_piece(self, piece: bytes) -> list[int]:
@@ -134,24 +135,24 @@ class Codec:
         known = self.known
         out = [self._ids(first)]
         for word in words:
+            word = " " + word
             ids = known.get(word)
             out.append(self._new_word(word) if ids is None else ids)
         return b"".join(out)
 
     def _ids(self, part: str) -> bytes:
-        known, out = self.known_pieces, []
-        for piece in self.pieces(part):
-            ids = known.get(piece)
-            if ids is None:
-                tokens = self.encode_piece(piece.encode())
-                ids = struct.pack(f"<{len(tokens)}I", *tokens)
-                _remember(known, piece, ids, 800_000)
-            out.append(ids)
-        return b"".join(out)
+        known = self.known
+        return b"".join([known.get(piece) or self._new_piece(piece) for piece in self.pieces(part)])
+
+    def _new_piece(self, piece: str) -> bytes:
+        tokens = self.encode_piece(piece.encode())
+        ids = struct.pack(f"<{len(tokens)}I", *tokens)
+        _remember(self.known, piece, ids, MOST_KNOWN)
+        return ids
 
     def _new_word(self, word: str) -> bytes:
-        ids = self._ids(" " + word)
-        _remember(self.known, word, ids, 300_000)
+        ids = self._ids(word)
+        _remember(self.known, word, ids, MOST_KNOWN)
         return ids
 
     def decode(self, ids: bytes) -> bytes:
@@ -164,21 +165,27 @@ def _codec(tokens: tuple[bytes, ...], split: str) -> Codec:
     return Codec(tokens, split)
 
 
+def _in_parts(values: pa.Array, use: Callable) -> pa.Array:
+    """``use`` of each value as binary; few values at a time are held as Python objects."""
+    starts = range(0, max(1, len(values)), 128)
+    return pa.concat_arrays([pa.array([use(v) for v in values[i : i + 128].to_pylist()], pa.binary()) for i in starts])
+
+
 class Tokenizer:
     """Column functions for a vocabulary, which is read once and sent to the executors (it is of fixed size)."""
 
     def __init__(self, spark, path: str, split: str = SPLIT):
         shared = spark.sparkContext.broadcast(tuple(read_ranks(path)))
 
-        @F.pandas_udf("binary")
-        def encode(texts: pd.Series) -> pd.Series:
+        @F.arrow_udf("binary")
+        def encode(texts: pa.Array) -> pa.Array:
             codec = _codec(shared.value, split)
-            return pd.Series([codec.encode(t or "") for t in texts], dtype=object)
+            return _in_parts(texts, lambda t: codec.encode(t or ""))
 
-        @F.pandas_udf("binary")
-        def decode(ids: pd.Series) -> pd.Series:
+        @F.arrow_udf("binary")
+        def decode(ids: pa.Array) -> pa.Array:
             codec = _codec(shared.value, split)
-            return pd.Series([codec.decode(i or b"") for i in ids], dtype=object)
+            return _in_parts(ids, lambda i: codec.decode(i or b""))
 
         # The ids are used more than once; this keeps Spark from encoding again for each use.
         self._encode, self._decode = encode.asNondeterministic(), decode
