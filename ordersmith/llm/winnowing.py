@@ -1,10 +1,12 @@
 """Document fingerprints by winnowing.
 
-A text is cut into words, and those into pieces of at most eight characters, so that a text without
-spaces is no single word.  Every ``gram`` successive pieces are hashed together, from the pieces'
-own hashes.  From each ``window`` successive hashes the smallest is chosen, the rightmost where it
-occurs twice, and kept with its position.  Any passage of ``gram + window - 1`` pieces that two texts
-share therefore puts a common hash into both fingerprints, and its positions say where.
+A text is cut into words.  A word of up to eight characters is one piece; a longer one, such as a
+sentence in a script without spaces, has a piece of eight characters from each of its characters on,
+so its pieces don't depend on where it starts.  Every ``gram`` successive pieces are hashed together,
+from the pieces' own hashes.  From each ``window`` successive hashes the smallest is chosen, the
+rightmost where it occurs twice, and kept with its position.  Any passage of ``gram + window - 1``
+pieces that two texts share therefore puts a common hash into both fingerprints, and its positions
+say where.  Within a long word that is any passage of ``gram + window + 6`` characters.
 
 A chosen hash and its position share one number: 40 bits of hash, then 24 bits that count down with
 the position (and start again after 16,777,216 pieces).  The smallest such number of a window is its
@@ -17,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PLACES = 1 << 24
+#: A piece is the group; the match goes on by one character while more than eight are left of the word.
+PIECE = r"(?=(W{1,8}+))(?:W(?=W{8})|W{1,8}+)".replace("W", r"[^\x20\x09-\x0D]")
 
 
 def fingerprint(text: Column, gram: int = 3, window: int = 8) -> Column:
@@ -28,7 +32,7 @@ def fingerprint(text: Column, gram: int = 3, window: int = 8) -> Column:
     def spread(n: Column) -> Column:
         return F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
 
-    pieces = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]{1,8}"), F.lit(0))
+    pieces = F.regexp_extract_all(text, F.lit(PIECE), F.lit(1))
     hashes = F.transform(pieces, lambda piece: F.xxhash64(piece))
 
     def grams(h: Column) -> Column:

@@ -106,6 +106,21 @@ def test_winnowing_chooses_the_rightmost_minimum_of_each_window(spark, tables):
         assert [winnowing.PLACES - 1 - h % winnowing.PLACES for h in every] == list(range(1, len(every) + 1))
 
 
+def test_passages_without_spaces_are_found_at_any_offset(spark):
+    """Made-up texts: the same 17 characters, the fewest that must match, after 0 to 8 others."""
+    shared = "春眠不覺曉處處聞啼鳥夜來風雨聲😀花"
+    assert len(shared) == 17
+    rows = spark.createDataFrame([(("天地玄黃宇宙洪荒"[:n] + shared + "日月盈昃辰宿列張"[n:]),) for n in range(9)], "text string")
+    marks = [{h >> 24 for h in r[0]} for r in rows.select(winnowing.fingerprint(F.col("text"))).collect()]
+    assert all(marks[0] & other for other in marks)
+
+
+def test_pieces(spark):
+    row = spark.createDataFrame([("to  eightier\n😀bcdefghi\tninepins",)], "text string")
+    (pieces,) = row.select(F.regexp_extract_all("text", F.lit(winnowing.PIECE), F.lit(1))).first()
+    assert pieces == ["to", "eightier", "😀bcdefgh", "bcdefghi", "ninepins"]
+
+
 def test_edited_copies_end_in_the_next_document(spark, tables):
     ordered = sorted(((i, t) for i, t in texts(spark, tables) if i is not None), reverse=True)
     found = {}
