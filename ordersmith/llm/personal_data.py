@@ -1,9 +1,11 @@
 """Personal data in texts: patterns propose spans, checksums confirm them, nearby words weigh in.
 
 Four kinds are certain once they pass their check: e-mail addresses, IP addresses, card numbers
-(Luhn) and international phone numbers.  Two more depend on a score.  A bank account number (IBAN)
-counts if its remainder by 97 is right.  A phone number without country code looks like many other
-numbers and counts only if a word such as "call" or "phone" stands shortly before it.
+(Luhn) and international phone numbers.  Two more have a score and count from ``THRESHOLD`` on.  The
+score of a bank account number (IBAN) is 1 if its remainder by 97 is right, else 0.  A phone number
+without country code looks like many other numbers, so its pattern alone doesn't reach the threshold.
+A word such as "call" or "phone" within ``NEAR`` characters before or after it adds to its score; a
+word right before it that names another kind of number, such as "ref", takes from it.
 
 Spans are found with built-in functions only.  Splitting a text at a pattern and extracting the
 pattern's matches give, in turn, what lies between matches and the matches themselves; the running
@@ -28,9 +30,17 @@ PATTERNS = {
 NEEDS = {"email": "@", "phone": "+"}
 KINDS = list(PATTERNS)
 CERTAIN = KINDS[:4]
-#: Words that make a phone number of the characters after them, in lower case.
+#: The least score of a span that counts.
+THRESHOLD = 0.5
+#: What a local phone number scores by its pattern, by a phone word near it, and by another number's name before it.
+LOCAL_PHONE, PHONE_WORD, OTHER_NAME = 0.4, 0.3, -0.4
+#: Words that speak for a phone number near them, in lower case.
 PHONE_WORDS = r"\b(?:phone|tel|telephone|call|mobile|cell|fax|telefon|anruf|appelez|téléphone|teléfono|llame)\b"
+#: The end of a text that names the number after it as something else, in lower case.
+OTHER_NAMES = r"\b(?:ref|reference|invoice|isbn|serial|sku|ticket|rechnung|facture|factura)\b[\s.:#]*(?:(?:no|nr|number)\b[\s.:#]*)?$"
 NEAR = 40
+#: So many local phone numbers, of 12 characters at least, can begin within NEAR characters.
+NEAR_NUMBERS = NEAR // 12
 
 
 def _digits(match: Column) -> Column:
@@ -52,7 +62,26 @@ def mod97(iban: Column) -> Column:
     return F.aggregate(F.filter(turned, lambda c: c != ""), F.lit(0), step) == 1
 
 
-def _check(kind: str, match: Column, before: Column) -> Column:
+def _around(between: Column, matches: Column, i: Column) -> tuple[Column, Column]:
+    """The NEAR characters before and after match ``i``, other matches included."""
+    back = F.transform(
+        F.sequence(F.greatest(i - NEAR_NUMBERS, F.lit(0)), i),
+        lambda j: F.concat(F.coalesce(F.get(matches, j - 1), F.lit("")), F.right(F.get(between, j), F.lit(NEAR))),
+    )
+    on = F.transform(
+        F.sequence(i + 1, F.least(i + 1 + NEAR_NUMBERS, F.size(matches))),
+        lambda j: F.concat(F.left(F.get(between, j), F.lit(NEAR)), F.coalesce(F.get(matches, j), F.lit(""))),
+    )
+    return F.right(F.array_join(back, ""), F.lit(NEAR)), F.left(F.array_join(on, ""), F.lit(NEAR))
+
+
+def _local_phone_score(before: Column, after: Column) -> Column:
+    near = F.lower(before).rlike(PHONE_WORDS) | F.lower(after).rlike(PHONE_WORDS)
+    named = F.lower(before).rlike(OTHER_NAMES)
+    return F.lit(LOCAL_PHONE) + F.when(near, PHONE_WORD).otherwise(0.0) + F.when(named, OTHER_NAME).otherwise(0.0)
+
+
+def _check(kind: str, match: Column, around: tuple[Column, Column]) -> Column:
     size = F.char_length(_digits(match))
     if kind == "ip":
         return F.forall(F.split(match, r"\."), lambda part: (F.char_length(F.ltrim(part, F.lit("0"))) <= 3) & (F.lpad(F.ltrim(part, F.lit("0")), 3, "0") <= "255"))
@@ -63,7 +92,7 @@ def _check(kind: str, match: Column, before: Column) -> Column:
     if kind == "iban":
         return mod97(F.replace(match, F.lit(" "), F.lit("")))
     if kind == "local_phone":
-        return F.lower(before).rlike(PHONE_WORDS)
+        return _local_phone_score(*around) >= THRESHOLD
     return F.lit(True)
 
 
@@ -93,7 +122,7 @@ def spans(text: Column, kind: str) -> Column:
                     F.lit(kind).alias("kind"),
                     (F.get(ends, i) - F.char_length(m)).alias("start"),
                     F.get(ends, i).alias("end"),
-                    _check(kind, m, F.right(F.get(between, i), F.lit(NEAR))).alias("right"),
+                    _check(kind, m, _around(between, matches, i)).alias("right"),
                 ),
             )
             return F.transform(F.filter(found, lambda s: s["right"]), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))

@@ -78,6 +78,24 @@ def test_uncertain_kinds_need_a_checksum_or_context(spark):
     assert found == [["phone", "local_phone"], ["iban"]]
 
 
+def test_words_on_both_sides_speak_for_a_local_phone_number(spark):
+    """Numbers made up for the test."""
+    a, b, c = "555-010-1234", "555-010-5678", "(555) 010-9999"
+    cases = {
+        f"Phone: {a} or {b}": [a, b],
+        f"Phone: {a}, {b}, {c}": [a, b, c],
+        f"{a} (mobile)": [a],
+        f"{a}, {b}: call either": [a, b],
+        f"ref {a}, phone {b}": [b],
+        f"Phone {a}, invoice no. {b}": [a],
+        f"{a} and {b}": [],
+        f"phone {'x' * 40} {a} {'x' * 40} phone": [],
+    }
+    rows = spark.createDataFrame([(t,) for t in cases], "text string")
+    found = {r[0]: [r[0][s["start"] : s["end"]] for s in r[1]] for r in rows.select("text", personal_data.find(F.col("text"))).collect()}
+    assert found == cases
+
+
 def test_masking(spark):
     text = "Call +1 (555) 010-9999 or a@b.cd now"
     row = spark.createDataFrame([(text,), ("nothing",), (None,)], "text string")
