@@ -2,10 +2,11 @@
 
 Four kinds are certain once they pass their check: e-mail addresses, IP addresses, card numbers
 (Luhn) and international phone numbers.  Two more have a score and count from ``THRESHOLD`` on.  The
-score of a bank account number (IBAN) is 1 if its remainder by 97 is right, else 0.  A phone number
-without country code looks like many other numbers, so its pattern alone doesn't reach the threshold.
-A word such as "call" or "phone" within ``NEAR`` characters before or after it adds to its score; a
-word right before it that names another kind of number, such as "ref", takes from it.
+score of a bank account number (IBAN), as long as its country prescribes, is 1 if its remainder by 97
+is right, else 0.  A phone number without country code looks like many other numbers, so its pattern
+alone doesn't reach the threshold.  A word such as "call" or "phone" within ``NEAR`` characters before
+or after it adds to its score; a word right before it that names another kind of number, such as
+"ref", takes from it.
 
 Spans are found with built-in functions only.  Splitting a text at a pattern and extracting the
 pattern's matches give, in turn, what lies between matches and the matches themselves; the running
@@ -18,12 +19,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Countries by the length of their account numbers, those that use IBANs without being registered included.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban(length: int, countries: str) -> str:
+    """Account numbers of a length, in groups of four characters with or without spaces between them."""
+    groups, rest = divmod(length - 4, 4)
+    last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+    return rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{last}"
+
+
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(_iban(*c) for c in IBAN_COUNTRIES.items())})(?![A-Za-z0-9])",
     "local_phone": r"(?<![0-9+(] ?|[0-9][.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
 }
 #: What a text must contain for a pattern to be tried.

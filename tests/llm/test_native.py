@@ -96,6 +96,20 @@ def test_words_on_both_sides_speak_for_a_local_phone_number(spark):
     assert found == cases
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    """The account numbers are the well-known examples of their countries."""
+    es, at, de, no = "ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"
+    cases = {
+        f"{es} BIC ABCDESMM": [es],
+        f"{at} EUR 100": [at],
+        f"{de} {es} {no} EUR": [de, es, no],
+        f"{es}7 or {at}X": [],
+    }
+    rows = spark.createDataFrame([(t,) for t in cases], "text string")
+    found = {r[0]: [r[0][s["start"] : s["end"]] for s in r[1]] for r in rows.select("text", personal_data.spans(F.col("text"), "iban")).collect()}
+    assert found == cases
+
+
 def test_masking(spark):
     text = "Call +1 (555) 010-9999 or a@b.cd now"
     row = spark.createDataFrame([(text,), ("nothing",), (None,)], "text string")
