@@ -13,6 +13,9 @@ Finding the links:
   outside a boundary is therefore also queried in the shard inside it, and nowhere else.
 * Within a shard a vantage-point tree repeats this with codes of the shard as vantage points until
   the leaves are small, where distances are computed exactly.
+* Very many codes within a few bits of each other can't be divided by distance.  Where two codes
+  differ in at most 4 bits, some code is within 2 bits of both.  Every code of such a leaf is filed
+  under all codes within 2 bits of it, and those that meet are linked to the smallest of them.
 
 Equal fingerprints are merged before the search, and a shard reports links that connect its groups
 instead of all pairs, so a passage copied thousands of times costs no more than its distinct forms.
@@ -21,17 +24,22 @@ instead of all pairs, so a passage copied thousands of times costs no more than
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersmith.llm.components import components
 from ordersmith.session import shared_dir
 
 LEAF = 256
+#: Leaves of more codes are not searched in one task where codes between theirs can link them.
+MOST = 1 << 15
+#: Reaches for which there are such codes, few enough to list: even ones, half of which lies on either side.
+HALVED = (2, 4)
 #: Vantage codes of the outer shards: any fixed codes that are far from each other.
 VANTAGE = [xxhash.xxh64_intdigest(bytes([i]), 7) - 2**63 for i in range(2)]
 
@@ -70,8 +78,11 @@ def _flood(codes: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
                 yield from ((int(at), int(x)) for x in found)
 
 
-def shard_links(codes: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
-    """Links among distinct unsigned 64-bit codes that connect exactly those within reach of each other."""
+def shard_links(codes: np.ndarray, max_bits: int, most: int = MOST) -> Iterator[tuple[int, int]]:
+    """Links among distinct unsigned 64-bit codes that connect exactly those within reach of each other.
+
+    A leaf of more than ``most`` codes is left to ``_links_between``: its codes are linked to themselves.
+    """
     todo = [codes]
     while todo:
         codes = todo.pop()
@@ -82,15 +93,29 @@ def shard_links(codes: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
             if len(inner) < 0.9 * len(codes):
                 todo += [inner, codes[distance > middle]]
                 continue
-        yield from _flood(codes, max_bits)
+        if len(codes) > most and max_bits in HALVED:
+            yield from ((int(c), int(c)) for c in codes)
+        else:
+            yield from _flood(codes, max_bits)
+
+
+def _links_between(codes: DataFrame, max_bits: int) -> DataFrame:
+    """Links (a, b) that connect the codes within reach of each other, found by the codes between them."""
+    half = max_bits // 2
+    flips = [sum(1 << b for b in bits) for n in range(half + 1) for bits in combinations(range(64), n)]
+    flips = pd.DataFrame({"flip": np.array(flips, np.uint64).view(np.int64)})
+    filed = codes.crossJoin(F.broadcast(codes.sparkSession.createDataFrame(flips)))
+    filed = filed.select("code", F.col("code").bitwiseXOR(F.col("flip")).alias("middle"))
+    met = filed.withColumn("least", F.min("code").over(Window.partitionBy("middle")))  # at most one row for each flip
+    return met.filter("code != least").select(F.col("code").alias("a"), F.col("least").alias("b"))
 
 
-def _links_of_sorted(shards: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.DataFrame]:
+def _links_of_sorted(shards: Iterator[pd.DataFrame], max_bits: int, most: int) -> Iterator[pd.DataFrame]:
     """Links within each shard of a partition sorted by shard; a shard may span several batches."""
 
     def links(shard: list[np.ndarray]) -> list[tuple[int, int]]:
         codes = np.concatenate(shard)
-        return list(shard_links(codes, max_bits)) if len(codes) > 1 else []
+        return list(shard_links(codes, max_bits, most)) if len(codes) > 1 else []
 
     key, held = None, []
     for batch in shards:
@@ -110,7 +135,7 @@ def _links_of_sorted(shards: Iterator[pd.DataFrame], max_bits: int) -> Iterator[
         yield pd.DataFrame(np.array(links(held), np.uint64).reshape(-1, 2).view(np.int64), columns=["a", "b"])
 
 
-def fingerprint_links(codes: DataFrame, max_bits: int) -> DataFrame:
+def fingerprint_links(codes: DataFrame, max_bits: int, most: int = MOST) -> DataFrame:
     """Links (a, b) that connect the distinct fingerprints in column ``code`` as all pairs within ``max_bits`` would."""
     blocks, keys = max_bits + 1, []
     edges = [64 * i // blocks for i in range(blocks + 1)]
@@ -127,11 +152,15 @@ def fingerprint_links(codes: DataFrame, max_bits: int) -> DataFrame:
         .select("code", "k", F.explode("cells").alias("cell"))
         .select("code", F.xxhash64("k.i", "k.v", "cell").alias("shard"))
     )
-    return (
+    found = (
         shards.repartition("shard")
         .sortWithinPartitions("shard")
-        .mapInPandas(lambda batches: _links_of_sorted(batches, max_bits), "a long, b long")
+        .mapInPandas(lambda batches: _links_of_sorted(batches, max_bits, most), "a long, b long")
+        .checkpoint()
     )
+    crowded = found.filter("a = b").select(F.col("a").alias("code")).distinct()
+    links = found.filter("a != b")
+    return links if crowded.isEmpty() else links.unionByName(_links_between(crowded, max_bits))
 
 
 def near_duplicates(

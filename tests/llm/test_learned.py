@@ -67,7 +67,8 @@ def test_groups_equal_those_of_all_pairs(spark, made_up):
     assert Counter(map(tuple, queries.near_duplicate_groups(spark, made_up).collect())) == expected
 
 
-def test_fingerprint_links_connect_what_all_pairs_connect(spark):
+@pytest.mark.parametrize("most", [simhash.MOST, 300])
+def test_fingerprint_links_connect_what_all_pairs_connect(spark, most):
     """Made-up codes: two large clusters whose members are few bits apart, and codes at random."""
     rng = random.Random(4)
     centres = [rng.getrandbits(64) for _ in range(2)]
@@ -85,7 +86,7 @@ def test_fingerprint_links_connect_what_all_pairs_connect(spark):
             root.update(dict.fromkeys(near, code))
     signed = lambda c: c - 2**64 if c >= 2**63 else c
     frame = spark.createDataFrame([(signed(c),) for c in codes], "code long")
-    found = {r["node"]: r["root"] for r in components(simhash.fingerprint_links(frame, 4)).collect()}
+    found = {r["node"]: r["root"] for r in components(simhash.fingerprint_links(frame, 4, most)).collect()}
     groups: dict[int, set[int]] = {}
     for c in codes:
         groups.setdefault(found.get(signed(c), signed(c)), set()).add(root[c])
@@ -134,6 +135,13 @@ def test_mix_meets_its_targets(spark):
         assert sum(r["taken"] for r in own) == pytest.approx(own[0]["target"], rel=0.02)
 
 
+def test_a_crowded_shard_is_not_searched_in_one_task():
+    """Made-up codes, all within four bits of each other."""
+    codes = np.array([1 << a | 1 << b for a in range(64) for b in range(a)], np.uint64)
+    assert all(a == b for a, b in simhash.shard_links(codes, 4, most=1000))
+    assert len(list(simhash.shard_links(codes, 4))) == len(codes) - 1
+
+
 def test_odd_rows_and_empty_tables(spark, made_up, tmp_path):
     assert queries.source_mix(spark, made_up).count() == len(TEXTS) + 2
     none = save(documents(spark).limit(0), tmp_path)
