@@ -127,16 +127,22 @@ class QualityModel:
 
     @classmethod
     def learn(
-        cls, labelled: DataFrame, text_col: str = "text", label_col: str = "quality", most_rows: int = 20_000
+        cls,
+        labelled: DataFrame,
+        text_col: str = "text",
+        label_col: str = "quality",
+        most_rows: int = 20_000,
+        id_col: str = "doc_id",
     ) -> QualityModel:
         """Learn from labelled texts: from all, or from ``most_rows`` picked by hash where there are more.
 
+        The hash is of id and text, so copies of a text are picked no more often than other rows.
         Only the measures of those rows reach the driver.  Rows without a label are ignored.
         """
         rows = (
-            labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
+            labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
             .filter("label is not null")
-            .select(_measures("text").alias("x"), "label", F.xxhash64("text").alias("pick"))
+            .select(_measures("text").alias("x"), "label", F.xxhash64("id", "text").alias("pick"))
             .orderBy("pick", "label")
             .limit(most_rows)
             .toPandas()

@@ -159,6 +159,17 @@ def test_languages_of_held_out_documents(spark, data_root, made_up):
     assert Profiles([], np.empty((0, 0))).identify("text") == (UNKNOWN, 0.0)
 
 
+def test_copies_of_a_text_do_not_fill_the_sample(spark):
+    """Made-up labels: a good text with the least hash of all, copied 2000 times, and 400 bad ones."""
+    good = spark.range(2000).select(F.concat(F.lit("The ferry leaves when the tide allows it, said Ada, on day "), "id").alias("text"))
+    good = good.orderBy(F.xxhash64("text")).first()[0]
+    rows = [(i, good, 1) for i in range(2000)] + [(2000 + i, f"## {i} $$ " * 40, 0) for i in range(400)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = QualityModel.learn(frame, most_rows=600)
+    scores = {r[0]: r[1] for r in frame.filter("doc_id in (0, 2007)").select("doc_id", model.of("text")).collect()}
+    assert scores[0] > 0.5 > scores[2007]
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     labels = dict(spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality").collect())
