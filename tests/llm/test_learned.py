@@ -13,6 +13,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ordersmith.llm import bpe, queries, sequence_shards, simhash
 from ordersmith.llm.components import components
 from ordersmith.llm.langid import UNKNOWN, Profiles
@@ -159,6 +160,20 @@ def test_languages_of_held_out_documents(spark, data_root, made_up):
     assert Profiles([], np.empty((0, 0))).identify("text") == (UNKNOWN, 0.0)
 
 
+def test_documents_unlike_all_learnt_languages_go(spark, data_root):
+    docs = queries.documents(spark, f"{data_root}/sf0.01")
+    finnish = "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. "
+    russian = "Все люди рождаются свободными и равными в своем достоинстве и правах. "
+    english = "All human beings are born free and equal in dignity and rights, and the others with them. "
+    texts = [(-1, finnish * 9), (-2, russian * 9), (-3, english * 9), (-4, "123 456")]
+    more = docs.unionByName(spark.createDataFrame(texts, "doc_id long, text string"), allowMissingColumns=True)
+    kept = corpus_pipeline.with_language(spark, more, "")
+    assert [r[0] for r in kept.filter("doc_id < 0").select("doc_id").collect()] == [-3]
+    assert kept.filter("doc_id >= 0").count() >= 0.99 * docs.count()
+    unlabelled = more.filter("doc_id < 0").withColumn("lang", F.lit(None).cast("string"))
+    assert {r["doc_id"] for r in corpus_pipeline.with_language(spark, unlabelled, "").collect()} == {-1, -2, -3}
+
+
 def test_copies_of_a_text_do_not_fill_the_sample(spark):
     """Made-up labels: a good text with the least hash of all, copied 2000 times, and 400 bad ones."""
     good = spark.range(2000).select(F.concat(F.lit("The ferry leaves when the tide allows it, said Ada, on day "), "id").alias("text"))
