@@ -1,7 +1,7 @@
 """Ready-made corpus jobs: each takes ``(spark, tables_dir)`` and works on whole tables.
 
-``tables_dir`` holds ``documents`` (doc_id, text, lang, source) and ``labels`` (doc_id, quality) as
-``<name>.parquet``.  Models learn only from documents outside the held-out part, which is fixed by a
+``tables_dir`` holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality) and
+``embeddings`` (vec_id, embedding, label) as ``<name>.parquet``.  Models learn only from documents outside the held-out part, which is fixed by a
 checksum of the document's id, so their results can be judged on the rest.
 """
 
@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from ordersmith.llm import personal_data, winnowing
 from ordersmith.llm.bpe import Tokenizer, read_ranks
+from ordersmith.llm.hard_negatives import mine_negatives
 from ordersmith.llm.langid import Profiles
 from ordersmith.llm.mixing import mix
+from ordersmith.llm.pieces import Pieces
 from ordersmith.llm.quality_model import QualityModel
 from ordersmith.llm.quality_rules import judge
 from ordersmith.llm.repeated_text import remove_repeats
 from ordersmith.llm.sequence_shards import read_sequences, short_ids, write_sequences
 from ordersmith.llm.simhash import near_duplicates
+from ordersmith.llm.token_alignment import align_tokenizers
 from ordersmith.session import new_work_dir
 
 
@@ -145,3 +148,42 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(personal_data.as_text(certain).cast("binary"), 256).alias("base_sha256"),
         personal_data.as_text(F.col("found")).alias("spans"),
     )
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids, of the places of its pieces and of the text they decode to."""
+    pieces = Pieces(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = documents(spark, tables_dir).select("doc_id", pieces.encode("text").alias("found")).select("doc_id", "found.*")
+
+    def digest(numbers: str) -> Column:
+        return F.sha2(F.array_join(F.col(numbers).cast("array<string>"), ","), 256)
+
+    return encoded.withColumn("decoded", pieces.decode("ids")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        digest("ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        digest("cuts").alias("cuts_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document's byte-level BPE tokens line up with its SentencePiece tokens."""
+    folder = os.environ["TOKENIZER_DIR"]
+    ranks, model = (os.path.join(folder, name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    return align_tokenizers(documents(spark, tables_dir), ranks, model)
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding.
+
+    A seventh of the labels are moved on by one, so that some neighbours disagree.  Components are taken
+    as whole 256ths, which makes scores exact; vectors with a missing or infinite component are left out.
+    """
+    rows = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    usable = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = rows.filter(usable).select(
+        F.col("vec_id").alias("id"), moved.alias("label"), F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector")
+    )
+    return mine_negatives(vectors, is_anchor=F.col("id") % 100 == 0)
