@@ -20,6 +20,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -160,6 +161,50 @@ class Codec:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+class LibraryEncoder:
+    """The tokenizer library's own encoder, for when ids are needed fast and not the way back.
+
+    It can't take white space much longer than ``LONG_SPACE``; texts with such a run go through ``Codec``.
+    """
+
+    LONG_SPACE = 200_000
+
+    def __init__(self, tokens: Sequence[bytes], split: str = SPLIT):
+        ranks = {t: i for i, t in enumerate(tokens)}
+        self.tokens, self.split = tokens, split
+        self.library = tiktoken.Encoding("ids", pat_str=split, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.has_long_space = re.compile(rf"\s{{{self.LONG_SPACE}}}").search
+
+    @functools.cached_property
+    def codec(self) -> Codec:
+        return Codec(self.tokens, self.split)
+
+    def __call__(self, text: str) -> list[int]:
+        if len(text) >= self.LONG_SPACE and self.has_long_space(text):
+            return np.frombuffer(self.codec.encode(text), "<u4").tolist()
+        return self.library(text)
+
+
+class WordCounts(dict):
+    """How many tokens a word has with a space before it; what was counted is remembered, about 50 MB of it."""
+
+    def __init__(self, encode: LibraryEncoder):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> int:
+        n = len(self.encode(" " + word))
+        _remember(self, word, n, MOST_KNOWN)
+        return n
+
+    def of(self, text: str) -> int:
+        """How many tokens a text has."""
+        if BETWEEN_SPACES(text):
+            return len(self.encode(text))
+        first, *words = text.split(" ")
+        return len(self.encode(first)) + sum(map(self.__getitem__, words))
+
+
 @functools.lru_cache(maxsize=2)
 def _codec(tokens: tuple[bytes, ...], split: str) -> Codec:
     return Codec(tokens, split)

@@ -5,7 +5,7 @@ one vector: each is rotated by its place and the three are multiplied.  The sum
 sequences is its vector, the sum over all training documents of a language is the language's
 prototype, and a document gets the language whose prototype has the largest cosine with it.
 
-Texts are lower-cased; whatever is not a letter separates words.  Letters beyond 63 share vectors.
+Texts are lower-cased; whatever is not a letter separates words.  There are 63 vectors, so letters share them.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ UNKNOWN = "und"
 @functools.cache
 def _letters() -> tuple[np.ndarray, list[np.ndarray]]:
     """The letter number of each code point (0: not a letter), and the letters' vectors rotated by place."""
-    number = np.array([1 + cp * 40503 % 65537 % 63 if chr(cp).isalpha() else 0 for cp in range(0x110000)], np.int64)
+    number = np.array([1 + cp * 40503 % 65537 % 63 if chr(cp).isalpha() else 0 for cp in range(0x110000)], np.uint8)
     vectors = np.random.default_rng(11).choice(np.array([-1, 1], np.int8), (64, DIMENSIONS))
     return number, [np.ascontiguousarray(np.roll(vectors, place, 1)) for place in range(3)]
 
@@ -33,7 +33,7 @@ def _letters() -> tuple[np.ndarray, list[np.ndarray]]:
 def sequences(text: str | None) -> np.ndarray:
     """The text's three-letter sequences as numbers; empty if it has no letter."""
     points = np.frombuffer(f" {text or ''} ".lower().encode("utf-32-le", "surrogatepass"), "<u4")
-    letters = _letters()[0][points]
+    letters = _letters()[0][points].astype(np.int64)
     letters = letters[np.append(True, (letters[1:] | letters[:-1]) != 0)]
     return letters[:-2] << 12 | letters[1:-1] << 6 | letters[2:]
 

@@ -165,3 +165,22 @@ class QualityModel:
 @F.pandas_udf(ArrayType(DoubleType()))
 def _measures(texts: pd.Series) -> pd.Series:
     return pd.Series([measures(t) for t in texts], dtype=object)
+
+
+def labelled_sample(
+    docs: DataFrame,
+    labels: DataFrame,
+    text_col: str = "text",
+    label_col: str = "quality",
+    most_rows: int = 20_000,
+    id_col: str = "doc_id",
+) -> DataFrame:
+    """The labelled documents that ``QualityModel.learn`` picks, with texts and labels, without moving all texts.
+
+    Ids and hashes alone are joined with the labels; what is picked, at most ``most_rows`` ids, then goes to
+    where the texts are read.
+    """
+    keyed = docs.withColumn("pick", F.xxhash64(id_col, text_col))
+    known = labels.select(id_col, label_col).filter(F.col(label_col).isNotNull())
+    picked = keyed.select(id_col, "pick").join(known, id_col).orderBy("pick", F.col(label_col).cast("int")).limit(most_rows)
+    return keyed.join(F.broadcast(picked.distinct()), [id_col, "pick"]).drop("pick")

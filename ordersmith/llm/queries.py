@@ -18,7 +18,7 @@ from ordersmith.llm.hard_negatives import mine_negatives
 from ordersmith.llm.langid import Profiles
 from ordersmith.llm.mixing import mix
 from ordersmith.llm.pieces import Pieces
-from ordersmith.llm.quality_model import QualityModel
+from ordersmith.llm.quality_model import QualityModel, labelled_sample
 from ordersmith.llm.quality_rules import judge
 from ordersmith.llm.repeated_text import remove_repeats
 from ordersmith.llm.sequence_shards import read_sequences, short_ids, write_sequences
@@ -47,7 +47,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learnt from labelled ones; a fifth of the ids is held out."""
     docs = documents(spark, tables_dir).select("doc_id", "text", (_id_checksum(5) == 0).alias("held_out"))
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet").select("doc_id", "quality")
-    model = QualityModel.learn(docs.filter("not held_out").join(labels, "doc_id"))
+    model = QualityModel.learn(labelled_sample(docs.filter("not held_out"), labels))
     scored = docs.select("doc_id", "held_out", model.of("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
@@ -93,8 +93,9 @@ def training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     path, length = new_work_dir(spark, "sequences"), 1024
     tokens = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    docs = documents(spark, tables_dir).select("doc_id", short_ids(spark, tokens)("text").alias("ids"))
-    write_sequences(docs, path, length, end=len(tokens).to_bytes(2, "little"), key=1, per_shard=16_384)
+    encode, count = short_ids(spark, tokens)
+    docs = documents(spark, tables_dir).select("doc_id", encode("text").alias("ids"), count("text").alias("n_ids"))
+    write_sequences(docs, path, length, end=len(tokens).to_bytes(2, "little"), key=1, per_shard=16_384, count_col="n_ids")
     return read_sequences(spark, path, length, width=2).select("place", "doc_id", F.sha2("ids", 256).alias("ids_sha256"))
 
 

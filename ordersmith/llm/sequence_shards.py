@@ -21,12 +21,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersmith.llm.bpe import SPLIT
+from ordersmith.llm.bpe import LibraryEncoder, WordCounts
 
 NO_ID = -(2**63)
 HEADER = 16
@@ -58,24 +57,34 @@ def places(numbers: np.ndarray, total: int, key: int, rounds: int = 6) -> np.nda
 
 
 @lru_cache(maxsize=1)
-def _encoding(tokens: tuple[bytes, ...]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("ids", pat_str=SPLIT, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
+def _encoder(tokens: tuple[bytes, ...]) -> LibraryEncoder:
+    return LibraryEncoder(tokens)
+
+
+@lru_cache(maxsize=1)
+def _word_counts(tokens: tuple[bytes, ...]) -> WordCounts:
+    return WordCounts(_encoder(tokens))
 
 
 def short_ids(spark: SparkSession, tokens: list[bytes]):
-    """A column function: a text's token ids as little-endian unsigned 16-bit integers.
+    """Two column functions: a text's token ids as little-endian unsigned 16-bit integers, and how many it has.
 
-    The vocabulary must have fewer than 65,536 tokens.  Texts are encoded once to count sequences and
-    once to write them, so this uses the tokenizer library's own encoder, the fastest at hand.
+    The vocabulary must have fewer than 65,536 tokens.  Counting is cheaper than encoding, as the counts of
+    words are remembered.
     """
     shared = spark.sparkContext.broadcast(tuple(tokens))
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        ids = _encoding(shared.value).encode_ordinary
+        ids = _encoder(shared.value)
         return pd.Series([np.array(ids(t or ""), "<u2").tobytes() for t in texts], dtype=object)
 
-    return encode
+    @F.pandas_udf("long")
+    def count(texts: pd.Series) -> pd.Series:
+        counts = _word_counts(shared.value)
+        return pd.Series([counts.of(t or "") for t in texts], dtype="int64")
+
+    return encode, count
 
 
 def write_sequences(
@@ -87,17 +96,20 @@ def write_sequences(
     per_shard: int = 65_536,
     id_col: str = "doc_id",
     ids_col: str = "ids",
+    count_col: str | None = None,
 ) -> int:
     """Write all documents' ids to new shards under ``path`` and return the number of sequences.
 
     ``ids_col`` is binary, with ids as wide as the end mark ``end``; null counts as no ids.  ``docs``
     must be a table as read (or a checkpoint), whose rows come in the same order when read again; a
-    partition whose size has changed since it was counted stops the write.  The last sequence of a
+    partition whose size has changed since it was counted stops the write.  ``count_col`` may hold each
+    document's number of ids, if that is cheaper to work out than the ids themselves.  The last sequence of a
     partition is filled up with end marks.  An empty table writes no sequence.
     """
     size = length * len(end)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(ids_col), F.lit(b"")).alias("ids"))
-    sizes = rows.groupBy(F.spark_partition_id().alias("p")).agg(F.sum(F.octet_length("ids") + len(end)).alias("n"))
+    counted = F.octet_length(F.coalesce(F.col(ids_col), F.lit(b""))) if count_col is None else F.col(count_col) * len(end)
+    sizes = docs.groupBy(F.spark_partition_id().alias("p")).agg(F.sum(counted + len(end)).alias("n"))
     counts = {r["p"]: -(-r["n"] // size) for r in sizes.collect()}  # one row per partition
     total = sum(counts.values())
     starts = dict(zip(sorted(counts), np.cumsum([0] + [counts[p] for p in sorted(counts)]).tolist()))

@@ -13,24 +13,20 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith.llm.batches import limit_batches
-from ordersmith.llm.bpe import SPLIT, Codec, read_ranks
+from ordersmith.llm.bpe import LibraryEncoder, read_ranks
 from ordersmith.llm.pieces import PieceCodec
 from ordersmith.session import new_work_dir
 
 #: Pairs whose counts every task holds, about 7 MB.
 MOST_SHARED = 2**19
-#: The tokenizer library's own encoder can't take white space much longer than this.
-LONG_SPACE = 200_000
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -60,17 +56,11 @@ class Aligner:
         self.a, self.b = list(tokens), PieceCodec(model)
         if max(len(self.a), len(self.b.data)) > 65_536:
             raise ValueError("vocabularies of more than 65,536 tokens aren't supported")
-        ranks = {t: i for i, t in enumerate(self.a)}
-        self.encode_a = tiktoken.Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.has_long_space = re.compile(rf"\s{{{LONG_SPACE}}}").search
+        self.encode_a = LibraryEncoder(self.a)
         self.sizes_a, self.sizes_b = (np.array([len(t) for t in side]) for side in (self.a, self.b.data))
         #: Ids as text, followed by what comes next: a token of the same side, of the other, or of the next group.
         self.written = [f"{i}{mark}" for mark in ",|;" for i in range(65_536)]
 
-    @functools.cached_property
-    def slow(self) -> Codec:
-        return Codec(self.a)
-
     def ids(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The A ids of a space and the text, and the B ids of the text; none unless both cut the same bytes."""
         none = np.empty(0, np.int64)
@@ -80,8 +70,6 @@ class Aligner:
         b = self.b.ids(text)
         if b"".join(map(self.b.data.__getitem__, b.tolist())) != spaced.encode():
             return none, none
-        if len(text) >= LONG_SPACE and self.has_long_space(text):
-            return np.frombuffer(self.slow.encode(spaced), "<u4").astype(np.int64), b
         return np.array(self.encode_a(spaced), np.int64), b
 
     def align(self, texts: list[str | None]) -> dict[str, list | np.ndarray]:
