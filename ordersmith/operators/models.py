@@ -33,10 +33,11 @@ REG_GRID = (1.0, 0.1, 0.01)
 @dataclass
 class PropensityResult:
     predictions: DataFrame
-    holdout_log_loss: float
-    constant_log_loss: float
-    base_rate: float
-    reg_param: float
+    #: None where there is nothing to learn from, and not a number where nothing is held out.
+    holdout_log_loss: float | None
+    constant_log_loss: float | None
+    base_rate: float | None
+    reg_param: float | None
 
 
 def labeled_facts(facts: DataFrame) -> DataFrame:
@@ -73,7 +74,8 @@ def _log_loss(scored: DataFrame, p) -> float:
     eps = 1e-15
     q = F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps))
     loss = -(F.col("label") * F.log(q) + (1 - F.col("label")) * F.log(1 - q))
-    return float(scored.agg(F.avg(loss)).first()[0])
+    mean = scored.agg(F.avg(loss)).first()[0]
+    return float("nan") if mean is None else float(mean)  # nothing to judge by
 
 
 def completion_propensity(facts: DataFrame, open_orders: DataFrame) -> PropensityResult:
@@ -81,7 +83,14 @@ def completion_propensity(facts: DataFrame, open_orders: DataFrame) -> Propensit
     labeled = labeled_facts(facts)
     train = labeled.filter(~_is_holdout(F.col("order_id")))
     holdout = labeled.filter(_is_holdout(F.col("order_id")))
-    base_rate = float(train.agg(F.avg("label")).first()[0])
+    known = train.agg(F.avg("label")).first()[0]
+    if known is None:  # nothing to learn from
+        unknown = open_orders.filter(F.col("status").isin(*OPEN_STATUSES)).select("order_id", F.lit(None).cast("double").alias("p_completed"))
+        if labeled.isEmpty():
+            return PropensityResult(unknown, None, None, None, None)
+        known = labeled.agg(F.avg("label")).first()[0]
+        return PropensityResult(unknown.withColumn("p_completed", F.lit(float(known))), None, None, float(known), None)
+    base_rate = float(known)
 
     encoding = train.groupBy("customer_id").agg(
         ((F.sum("label") + F.lit(SMOOTHING * base_rate)) / (F.count(F.lit(1)) + F.lit(SMOOTHING))).alias("_enc"),
@@ -107,6 +116,8 @@ def completion_propensity(facts: DataFrame, open_orders: DataFrame) -> Propensit
     # Choose the regularization on a validation slice of the training split.
     inner_fit = train_x.filter(F.pmod(F.xxhash64("order_id", F.lit(7)), F.lit(5)) != 0)
     inner_val = train_x.filter(F.pmod(F.xxhash64("order_id", F.lit(7)), F.lit(5)) == 0)
+    if inner_fit.isEmpty():
+        inner_fit = train_x
     best = None
     for reg in REG_GRID:
         model = Pipeline(stages=[*stages, LogisticRegression(regParam=reg, elasticNetParam=0.0)]).fit(inner_fit)

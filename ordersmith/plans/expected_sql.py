@@ -540,3 +540,48 @@ RAW_COLUMN_PROFILE_SQL = " UNION ALL ".join([
 HEAVY_CUSTOMERS_SQL = _with(_PARSED_ORDERS) + """
 SELECT cid AS customer_id, count(*) / (SELECT count(*) FROM raw_orders) AS share
 FROM ro_p WHERE cid IS NOT NULL GROUP BY cid HAVING count(*) >= 0.01 * (SELECT count(*) FROM raw_orders)"""
+
+WAREHOUSE_REPAIR_SQL = """
+WITH f AS (SELECT DISTINCT * REPLACE (round_even(total_amount * exchange_rate_used * 100, 0) / 100 AS usd_amount) FROM fct_orders)
+SELECT * FROM f
+WHERE order_id NOT IN (SELECT order_id FROM f GROUP BY order_id HAVING count(*) > 1)
+  AND customer_id IN (SELECT customer_id FROM dim_customers) AND isfinite(total_amount) AND total_amount > 0"""
+
+RESTATE_FACT_USD_SQL = _with(_RATES_CTE) + """,
+f AS (SELECT f.* REPLACE (CASE WHEN f.currency = 'USD' THEN 1.0 ELSE coalesce(r.rate, f.exchange_rate_used) END AS exchange_rate_used)
+      FROM fct_orders f LEFT JOIN valid_rates r ON r.rate_date = f.order_date AND r.currency_key = f.currency)
+SELECT * REPLACE (round_even(total_amount * exchange_rate_used * 100, 0) / 100 AS usd_amount) FROM f"""
+
+_HISTORY_CTE = f""",
+days AS (
+  SELECT cid, {_day_of('signup_us')} AS day, full_name, coalesce(nullif(lower({_strip('email')}), ''), 'unknown@domain.com') AS email,
+         nullif(regexp_replace(phone, '[^\\p{{Nd}}]', '', 'g'), '') AS phone
+  FROM rc_kept QUALIFY row_number() OVER (PARTITION BY cid, {_day_of('signup_us')} ORDER BY signup_us DESC, _src_seq DESC) = 1
+),
+steps AS (
+  SELECT *, row_number() OVER w = 1 OR full_name IS DISTINCT FROM lag(full_name) OVER w OR email IS DISTINCT FROM lag(email) OVER w
+            OR phone IS DISTINCT FROM lag(phone) OVER w AS is_new
+  FROM days WINDOW w AS (PARTITION BY cid ORDER BY day)
+),
+history AS (
+  SELECT cid AS customer_id, day AS valid_from, lead(day) OVER (PARTITION BY cid ORDER BY day) AS valid_to, full_name, email, phone
+  FROM steps WHERE is_new
+)"""
+
+CUSTOMER_HISTORY_SQL = _with(_CUSTOMERS_CTE) + _HISTORY_CTE + "\nSELECT * FROM history"
+
+ORDER_CUSTOMER_VERSIONS_SQL = _with(_CUSTOMERS_CTE) + _HISTORY_CTE + """,
+firsts AS (SELECT customer_id, min(valid_from) AS first_day FROM history GROUP BY customer_id)
+SELECT f.order_id, f.customer_id, f.order_date, h.valid_from, h.full_name, h.email, h.phone,
+       CASE WHEN h.valid_from IS NOT NULL THEN h.valid_to IS NULL END AS is_current
+FROM fct_orders f LEFT JOIN firsts USING (customer_id)
+LEFT JOIN history h ON h.customer_id = f.customer_id AND h.valid_from <= greatest(f.order_date, first_day)
+  AND (h.valid_to IS NULL OR h.valid_to > greatest(f.order_date, first_day))"""
+
+RESENT_UNDER_NEW_ID_SQL = _with(*_ALL) + """,
+arrived AS (SELECT o.*, r.ingested_at, r._src_seq FROM clean_orders o JOIN classified c ON c.oid = o.order_id AND c.rejection_reason IS NULL
+            JOIN raw_orders r ON r._src_seq = c._src_seq),
+pairs AS (SELECT *, lag(order_id) OVER w AS earlier_id, lag(ingested_at) OVER w AS earlier_at, lag(order_date) OVER w AS earlier_date
+          FROM arrived WINDOW w AS (PARTITION BY customer_id, currency, total_amount ORDER BY ingested_at, _src_seq))
+SELECT order_id, earlier_id, customer_id, usd_amount, ingested_at, earlier_at, order_date = earlier_date
+FROM pairs WHERE epoch_us(ingested_at) - epoch_us(earlier_at) <= 72 * 3600000000"""

@@ -11,6 +11,7 @@ they read back.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,12 @@ from pyspark.sql import functions as F
 
 from ordersmith import functions as fn
 from ordersmith import schemas as S
-from ordersmith.operators import audit, identity, models, profiling, quality, reports, sketches
+from ordersmith.operators import audit, history, identity, models, profiling, quality, reports, sketches
 from ordersmith.operators import customers as customer_ops
 from ordersmith.operators import orders as order_ops
 from ordersmith.operators import rates as rate_ops
 from ordersmith.operators.upserts import change_counts, upsert
-from ordersmith.plans import etl
+from ordersmith.plans import etl, maintenance
 from ordersmith.session import new_work_dir, shared_dir
 from ordersmith.sources.raw import (
     Snapshot,
@@ -36,6 +37,8 @@ from ordersmith.sources.raw import (
 from ordersmith.sources.warehouse import RunIdError, Warehouse, conform
 from ordersmith.streaming import intake
 
+log = logging.getLogger(__name__)
+
 
 def snapshot(spark: SparkSession, tables_dir: str) -> Snapshot:
     return snapshot_from_folder(spark, tables_dir)
@@ -364,6 +367,38 @@ def quarantine_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read_run_table(S.ETL_QUARANTINE, run_id)
 
 
+def warehouse_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored facts after a repair: wrong USD amounts, repeated rows and facts that break a rule are gone."""
+    wh = _fresh_warehouse(spark, tables_dir)
+    maintenance.repair(wh)
+    return wh.fct_orders()
+
+
+def restate_fact_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored facts, valued at the current exchange rates."""
+    wh = _fresh_warehouse(spark, tables_dir)
+    maintenance.restate(wh, snapshot(spark, tables_dir).rates)
+    return wh.fct_orders()
+
+
+# ------------------------------------------------------------------ history
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of every customer's name, email and phone, with the days on which they were in force."""
+    return history.customer_history(snapshot(spark, tables_dir).customers)
+
+
+def order_customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored orders with their customer's contact data of the day of the order."""
+    return history.order_customer_versions(_facts(spark, tables_dir), customer_history(spark, tables_dir))
+
+
+def resent_under_new_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid orders that look like an earlier one sent again under a new id, which would count revenue twice."""
+    rows = classified(spark, tables_dir).filter("rejection_reason is null")
+    columns = [e.alias(name) for name, e in order_ops.valid_order_columns().items()]
+    return history.resent_orders(rows.select(*columns, "ingested_at", "_src_seq"))
+
+
 # ------------------------------------------------------------------ profiling
 def _raw(spark: SparkSession, tables_dir: str) -> Snapshot:
     return snapshot(spark, tables_dir)
@@ -612,8 +647,13 @@ def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ learned and forecast values
 def completion_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Probability that each open valid order ends COMPLETED (logistic regression on stored facts)."""
-    return models.completion_propensity(_facts(spark, tables_dir), clean_orders(spark, tables_dir)).predictions
+    """Probability that each open valid order ends COMPLETED (logistic regression on stored facts).
+
+    The log-losses on held-out facts, the model's and that of the constant base rate, are logged.
+    """
+    found = models.completion_propensity(_facts(spark, tables_dir), clean_orders(spark, tables_dir))
+    log.info("completion propensity: held-out log-loss %s, of the base rate %s", found.holdout_log_loss, found.constant_log_loss)
+    return found.predictions
 
 
 def customer_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,7 +86,22 @@ CLV_REPORT_SCHEMA = _struct([
     ("customer_cohort", T.StringType(), True),
 ])
 
+# Facts whose rate or USD amount a maintenance run changed.
+FACT_CHANGES = "fact_changes"
+FACT_CHANGES_SCHEMA = _struct([
+    ("run_id", T.StringType(), False),
+    ("order_id", T.LongType(), False),
+    ("customer_id", T.LongType(), False),
+    ("order_date", T.DateType(), False),
+    ("currency", T.StringType(), False),
+    ("old_rate", T.DoubleType(), False),
+    ("new_rate", T.DoubleType(), False),
+    ("old_usd", T.DoubleType(), False),
+    ("new_usd", T.DoubleType(), False),
+])
+
 WAREHOUSE_SCHEMAS = {
+    FACT_CHANGES: FACT_CHANGES_SCHEMA,
     CLV_REPORT: CLV_REPORT_SCHEMA,
     DIM_CUSTOMERS: DIM_CUSTOMERS_SCHEMA,
     FCT_ORDERS: FCT_ORDERS_SCHEMA,

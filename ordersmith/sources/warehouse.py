@@ -17,6 +17,9 @@ log row.  :meth:`Warehouse.at_latest` fixes that run once, so tables read from
 it belong together whatever commits in the meantime.  A run that stops or fails part-way leaves
 folders that nobody reads, so readers never see a partial load.
 
+A run that changes stored rows without loading orders commits in the same way, with the status
+``maintained``: its tables are published, but it doesn't count as a load.
+
 The warehouse may start from delivered tables (``<base>/<table>.parquet``),
 which are only read.  Without them, every table starts empty.
 """
@@ -36,6 +39,7 @@ from ordersmith import schemas as S
 RUN_ID_PATTERN = re.compile(r"^[A-Za-z0-9][A-Za-z0-9._-]{0,127}$")
 
 
+SUCCESS, MAINTAINED = "success", "maintained"
 COMMIT_SCHEMA = T.StructType([T.StructField("commit_no", T.LongType()), T.StructField("run_id", T.StringType())])
 
 
@@ -123,7 +127,7 @@ class Warehouse:
         written = self.written_run_log()
         if self.pinned is not None:
             seen = self.successful_runs().select("run_id", F.lit(True).alias("_seen"))
-            written = written.join(seen, "run_id", "left").filter("status != 'success' or _seen").select(written.columns)
+            written = written.join(seen, "run_id", "left").filter(~F.col("status").isin(SUCCESS, MAINTAINED) | F.col("_seen")).select(written.columns)
         return written if base is None else base.unionByName(written)
 
     def _commits(self) -> DataFrame:
@@ -133,7 +137,7 @@ class Warehouse:
 
     def successful_runs(self) -> DataFrame:
         """Committed runs (run_id, finished_at, commit_no) that this reader sees."""
-        done = self.written_run_log().filter(F.col("status") == "success").select("run_id", "finished_at")
+        done = self.written_run_log().filter(F.col("status").isin(SUCCESS, MAINTAINED)).select("run_id", "finished_at")
         runs = done.join(self._commits(), "run_id", "left").fillna(0, ["commit_no"])
         if self.pinned is None:
             return runs
@@ -192,6 +196,13 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def fact_changes(self) -> DataFrame:
+        """Rates and USD amounts changed by maintenance runs, with the run."""
+        written = self._run_partitions(S.FACT_CHANGES)
+        if written is None:
+            return self._empty(S.FACT_CHANGES)
+        return written.join(self.successful_runs().select("run_id"), "run_id", "left_semi")
+
     def table(self, name: str) -> DataFrame:
         return {
             S.DIM_CUSTOMERS: self.dim_customers,
@@ -219,7 +230,7 @@ class Warehouse:
 
     def read_run_table(self, table: str, run_id: str) -> DataFrame:
         path = self.snapshot_path(table, run_id)
-        if table in (S.ETL_QUARANTINE, S.ETL_RUN_LOG):
+        if table in (S.ETL_QUARANTINE, S.ETL_RUN_LOG, S.FACT_CHANGES):
             schema = S.WAREHOUSE_SCHEMAS[table]
             df = self.spark.read.schema(_with_run_id(schema)).option("basePath", f"{self.root}/{table}").parquet(path)
             return df.select(*schema.fieldNames())
