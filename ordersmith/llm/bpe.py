@@ -185,26 +185,6 @@ class LibraryEncoder:
         return self.library(text)
 
 
-class WordCounts(dict):
-    """How many tokens a word has with a space before it; what was counted is remembered, about 50 MB of it."""
-
-    def __init__(self, encode: LibraryEncoder):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str) -> int:
-        n = len(self.encode(" " + word))
-        _remember(self, word, n, MOST_KNOWN)
-        return n
-
-    def of(self, text: str) -> int:
-        """How many tokens a text has."""
-        if BETWEEN_SPACES(text):
-            return len(self.encode(text))
-        first, *words = text.split(" ")
-        return len(self.encode(first)) + sum(map(self.__getitem__, words))
-
-
 @functools.lru_cache(maxsize=2)
 def _codec(tokens: tuple[bytes, ...], split: str) -> Codec:
     return Codec(tokens, split)

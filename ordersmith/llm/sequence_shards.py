@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersmith.llm.bpe import LibraryEncoder, WordCounts
+from ordersmith.llm.bpe import LibraryEncoder
 
 NO_ID = -(2**63)
 HEADER = 16
@@ -61,16 +61,10 @@ def _encoder(tokens: tuple[bytes, ...]) -> LibraryEncoder:
     return LibraryEncoder(tokens)
 
 
-@lru_cache(maxsize=1)
-def _word_counts(tokens: tuple[bytes, ...]) -> WordCounts:
-    return WordCounts(_encoder(tokens))
-
-
 def short_ids(spark: SparkSession, tokens: list[bytes]):
     """Two column functions: a text's token ids as little-endian unsigned 16-bit integers, and how many it has.
 
-    The vocabulary must have fewer than 65,536 tokens.  Counting is cheaper than encoding, as the counts of
-    words are remembered.
+    The vocabulary must have fewer than 65,536 tokens.  Counting encodes too, but sends no ids to Spark.
     """
     shared = spark.sparkContext.broadcast(tuple(tokens))
 
@@ -81,8 +75,8 @@ def short_ids(spark: SparkSession, tokens: list[bytes]):
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        counts = _word_counts(shared.value)
-        return pd.Series([counts.of(t or "") for t in texts], dtype="int64")
+        ids = _encoder(shared.value)
+        return pd.Series([len(ids(t or "")) for t in texts], dtype="int64")
 
     return encode, count
 

@@ -60,12 +60,10 @@ def test_all_stages_on_odd_rows_and_on_nothing(spark, tmp_path):
     assert corpus_pipeline.run(spark, save(docs.limit(0), tmp_path / "none")).count() == 0
 
 
-def test_counted_tokens_equal_the_encoded(spark):
+def test_long_white_space_is_encoded():
     encode = bpe.LibraryEncoder(bpe.read_ranks(RANKS))
-    counts, texts = bpe.WordCounts(encode), [t or "" for t in TEXTS] + ["a  b c ", " a", "a b's c", "x" + " " * 1_000_000 + "y"]
-    assert [counts.of(t) for t in texts + texts] == [len(encode(t)) for t in texts + texts]
-    codec = bpe.Codec(encode.tokens)
-    assert encode(texts[-1]) == np.frombuffer(codec.encode(texts[-1]), "<u4").tolist()
+    codec, text = bpe.Codec(encode.tokens), "x" + " " * 1_000_000 + "y"
+    assert encode(text) == np.frombuffer(codec.encode(text), "<u4").tolist()
 
 
 def test_a_sample_of_labelled_documents_is_that_of_all(spark):
