@@ -21,6 +21,18 @@ from ordersmith.session import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 CELLS = 4096
+#: Up to this many bytes, the table with one row per source is sent to all tasks.
+SENT_BYTES = 64 << 20
+
+
+def _sender(totals: DataFrame):
+    """Marks tables with one row per source for sending to all tasks, if they are measured to be small.
+
+    Rows then stay where they are, however many a source has.  Otherwise they are shuffled by source.
+    """
+    row = F.coalesce(F.octet_length("source"), F.lit(0)) + 200
+    small = (totals.agg(F.sum(row.cast("long"))).first()[0] or 0) <= SENT_BYTES
+    return F.broadcast if small else lambda table: table
 
 
 def targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
@@ -54,7 +66,7 @@ def _rate(size: Column | str, tilt: Column | str, most: int) -> Column:
     return F.least(F.lit(float(most)), F.exp(F.col(tilt) * F.col(size)))
 
 
-def _tilts(sizes: DataFrame, wanted: DataFrame, most: int, tolerance: float = 1e-4) -> DataFrame:
+def _tilts(sizes: DataFrame, wanted: DataFrame, most: int, send, tolerance: float = 1e-4) -> DataFrame:
     """``wanted`` with each source's ``tilt``, from rows (source, size, n)."""
     state = wanted.select(
         "*",
@@ -72,7 +84,7 @@ def _tilts(sizes: DataFrame, wanted: DataFrame, most: int, tolerance: float = 1e
         tokens = F.col("n") * F.col("size") * rate
         sums = (
             sizes.withColumnRenamed("source", "s")
-            .join(state.filter("not done"), F.col("source").eqNullSafe(F.col("s")))
+            .join(send(state.filter("not done")), F.col("source").eqNullSafe(F.col("s")))
             .groupBy("s", "target")
             .agg(whole(tokens).alias("taken"), whole(F.when(rate < most, tokens * F.col("size")).otherwise(0)).alias("slope"))
         )
@@ -98,14 +110,14 @@ def _tilts(sizes: DataFrame, wanted: DataFrame, most: int, tolerance: float = 1e
     return state.select(*wanted.columns, "tilt")
 
 
-def _thresholds(rows: DataFrame, state: DataFrame, most: int, passes: int = 3) -> DataFrame:
+def _thresholds(rows: DataFrame, state: DataFrame, most: int, send, passes: int = 3) -> DataFrame:
     """``state`` with ``limit``: documents whose ``lot`` is below it get one more copy.
 
     A pass sums the documents' sizes in cells of their lot, and the next looks only into the cell in
     which the target is reached.
     """
     state = state.select("*", F.lit(0.0).alias("low"), F.lit(2.0).alias("width"), F.lit(0.0).alias("before"))
-    lots = rows.join(state.select(F.col("source").alias("s"), "tilt", "large"), F.col("source").eqNullSafe(F.col("s")))
+    lots = rows.join(send(state.select(F.col("source").alias("s"), "tilt", "large")), F.col("source").eqNullSafe(F.col("s")))
     rate = _rate("size", "tilt", most)
     lots = lots.select("source", "size", _certain(rate, most).alias("copies"), _lot(rate, most).alias("lot")).filter("size > 0").checkpoint()
     whole = lots.groupBy(F.col("source").alias("s")).agg(F.sum(F.col("copies") * F.col("size")).alias("certain"))
@@ -115,7 +127,7 @@ def _thresholds(rows: DataFrame, state: DataFrame, most: int, passes: int = 3) -
         here = state.select(F.col("source").alias("s"), "low", "width", "before", "target")
         cell = F.floor((F.col("lot") - F.col("low")) / F.col("width") * CELLS)
         cells = (
-            lots.join(here, F.col("source").eqNullSafe(F.col("s")))
+            lots.join(send(here), F.col("source").eqNullSafe(F.col("s")))
             .filter((F.col("lot") >= F.col("low")) & (F.col("lot") < F.col("low") + F.col("width")))
             .groupBy("s", "before", "target", cell.alias("cell"))
             .agg(F.sum("size").alias("tokens"))
@@ -176,12 +188,13 @@ def mix(
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
     rows = docs.select(F.col(source_col).alias("source"), size.alias("size"), luck.alias("luck")).checkpoint()
     sizes = rows.filter("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")).checkpoint()
-    totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean"))
+    totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean")).checkpoint()
+    send = _sender(totals)
     wanted = targets(totals, weights, most)
     # Documents above both the mean size and a fiftieth of the target are rounded first, the others make up for them.
     wanted = wanted.select("source", "source_size", "target", F.greatest("mean", F.col("target") / 50).alias("large"))
-    plan = _thresholds(rows, _tilts(sizes, wanted, most), most)
-    plan = plan.withColumnRenamed("source", "s")
+    plan = _thresholds(rows, _tilts(sizes, wanted, most, send), most, send)
+    plan = send(plan.withColumnRenamed("source", "s"))
     rate = _rate("size", "tilt", most)
     copies = _certain(rate, most) + (_lot(rate, most) < F.col("limit")).cast("long")
     added = {"size": "size", "source_size": "source_size", "target": "target", "copies": "copies", "taken": F.col("copies") * F.col("size")}

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: A word without a letter.
+BARE_WORD = r"(?<![^\x20\x09-\x0D])[^\p{L}\x20\x09-\x0D]++(?=[\x20\x09-\x0D]|$)"
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 PLACES = 1 << 24
@@ -88,24 +90,31 @@ def measures(text: Column) -> dict[str, Column]:
         "n_repeat_words": repeated_words(F.col("words")),
         "n_lines": F.size(lines).cast("long"),
         "n_upper": F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long"),
-        "n_letters": F.regexp_count(text, F.lit(r"\p{L}")).cast("long"),
+        "n_letters": F.regexp_count(text, F.lit(r"[\p{L}\p{M}]")).cast("long"),
         "n_stops": F.regexp_count(text, F.lit(r"[.,;:!?](?=\s|$)")).cast("long"),
-        "n_exclaims": F.regexp_count(text, F.lit("!")).cast("long"),
+        "n_exclaims": (size - F.char_length(F.replace(text, F.lit("!"), F.lit("")))).cast("long"),
+        "n_bare_words": F.regexp_count(text, F.lit(BARE_WORD)).cast("long"),
     }
 
 
 #: For each rule a ratio of two measures, and the bounds within which it votes good and beyond which
 #: it votes bad; it abstains in between, and where the ratio isn't defined.
 RULES = {
-    "word_length": ("word_chars / n_words", (2.5, 11.0), (2.0, 14.0)),
-    "symbols": ("n_symbols / n_words", (0.0, 0.05), (0.0, 0.25)),
+    "word_length": ("word_chars / n_words", (3.0, 10.0), (2.0, 14.0)),
+    "symbols": ("n_symbols / n_words", (0.0, 0.02), (0.0, 0.1)),
+    "letters": ("n_letters / word_chars", (0.85, 1.0), (0.7, 1.0)),
+    "bare_words": ("n_bare_words / n_words", (0.0, 0.1), (0.0, 0.2)),
     "upper": ("n_upper / n_letters", (0.0, 0.15), (0.0, 0.4)),
-    "repeats": ("n_repeat_words / n_words", (0.0, 0.2), (0.0, 0.5)),
-    "lines": ("n_dup_lines / n_lines", (0.0, 0.1), (0.0, 0.5)),
-    "stops": ("n_stops / n_words", (0.01, 0.4), (0.001, 0.7)),
+    "repeats": ("n_repeat_words / n_words", (0.0, 0.1), (0.0, 0.3)),
+    "lines": ("n_dup_lines / n_lines", (0.0, 0.1), (0.0, 0.3)),
+    "stops": ("n_stops / n_words", (0.03, 0.4), (0.005, 0.7)),
     "exclaims": ("n_exclaims / n_words", (0.0, 0.05), (0.0, 0.3)),
 }
 
+#: How often a rule is taken to vote bad, abstain and vote good on good texts, and on bad ones, before
+#: any vote is seen.  A bad text has few faults, so most rules find it good too.
+EXPECTED = {-1: (0.01, 0.3), 0: (0.1, 0.2), 1: (0.89, 0.5)}
+
 
 def vote(rule: str) -> Column:
     """1 for good, -1 for bad, 0 for an abstention."""
@@ -122,15 +131,19 @@ class VoteModel:
         self.base, self.adds = base, adds
 
     @classmethod
-    def estimate(cls, patterns: list[tuple[tuple[int, ...], int]], rules: list[str], rounds: int = 200) -> VoteModel:
-        """Fit to vote patterns with their counts, starting from the texts that no rule finds bad."""
+    def estimate(cls, patterns: list[tuple[tuple[int, ...], int]], rules: list[str], rounds: int = 200, trust: float = 0.002) -> VoteModel:
+        """Fit to vote patterns with their counts, starting from the texts that no rule finds bad.
+
+        ``EXPECTED`` counts as much as ``trust`` times all texts.  Without it the two groups found could
+        be any that differ in their votes, such as texts with many repeats and all others.
+        """
         good = [0.9 if -1 not in votes else 0.1 for votes, _ in patterns]
         total = sum(n for _, n in patterns)
         for _ in range(rounds):
             share = (sum(p * n for p, (_, n) in zip(good, patterns)) + 1) / (total + 2)
             adds: dict[str, dict[int, float]] = {}
             for i, rule in enumerate(rules):
-                cast = {v: [0.1, 0.1] for v in (-1, 0, 1)}
+                cast = {v: [0.1 + trust * total * part for part in parts] for v, parts in EXPECTED.items()}
                 for p, (votes, n) in zip(good, patterns):
                     cast[votes[i]][0] += p * n
                     cast[votes[i]][1] += (1 - p) * n
@@ -153,9 +166,12 @@ class VoteModel:
         return 1 / (1 + F.exp(-reduce(Column.__add__, parts, F.lit(self.base))))
 
 
-def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", settled: Column | None = None) -> DataFrame:
     """One row per document: its id, its measures, ``quality`` (probability) and ``good`` (at least a half).
 
+    ``settled`` is a condition on the measures for texts that are rejected anyway.  They get a probability
+    too, but how far votes can be trusted is estimated from the others, about which the votes decide.
+
     A null text counts as empty; without words most rules abstain.  Other columns are ignored; equal
     rows get equal results; an empty table gives an empty result.
     """
@@ -163,6 +179,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     words = docs.select(F.col(id_col), text.alias("_text"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"))
     counted = words.select(F.col(id_col), *[c.alias(name) for name, c in measures(F.col("_text")).items()]).checkpoint()
     voted = counted.select("*", *[vote(r).alias(r) for r in RULES])
-    patterns = voted.groupBy(*RULES).count().collect()  # at most three to the number of rules
+    open_texts = voted if settled is None else voted.filter(~settled)
+    patterns = open_texts.groupBy(*RULES).count().collect()  # at most three to the number of rules
     model = VoteModel.estimate([(tuple(row[:-1]), row[-1]) for row in patterns], list(RULES))
     return voted.withColumn("quality", model.probability()).withColumn("good", F.col("quality") >= 0.5).drop(*RULES)

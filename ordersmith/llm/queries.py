@@ -129,7 +129,7 @@ def passage_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of every document, and whether it is long and varied enough and its rules' votes find it good."""
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return judge(documents(spark, tables_dir)).select(
+    return judge(documents(spark, tables_dir), settled=failed).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & F.col("good")).alias("kept"), "quality",
     )

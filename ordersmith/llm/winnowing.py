@@ -82,10 +82,10 @@ def with_next(rows: DataFrame, id_col: str, tie_col: str, next_col: str) -> Data
 
     After the last row comes the first.  Null ids come last; equal ids, and rows without one, are in
     the order of ``tie_col``, a 64-bit hash.  The rows are divided into ranges of ids of about equal
-    size, as many as the session has shuffle partitions, so no task orders more than its range; only
-    one row of each is handed to the range before.
+    size, eight times as many as the session has shuffle partitions, so that each task gets about as many
+    as the others; only one row of each is handed to the range before.
     """
-    ranges = max(2, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranges = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(rows.agg(F.percentile_approx(id_col, shares, 10 * ranges)).first()[0] or []))
     by_id = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut > F.col(id_col))) if cuts else F.lit(0)

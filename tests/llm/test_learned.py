@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ordersmith.llm import bpe, queries, sequence_shards, simhash
+from ordersmith.llm import bpe, mixing, queries, sequence_shards, simhash
 from ordersmith.llm.components import components
 from ordersmith.llm.langid import UNKNOWN, Profiles
 from ordersmith.llm.mixing import mix, targets
@@ -136,6 +136,16 @@ def test_mix_meets_its_targets(spark):
         assert sum(r["taken"] for r in own) == pytest.approx(own[0]["target"], rel=0.02)
 
 
+def test_mix_is_the_same_however_sources_travel(spark, monkeypatch):
+    """Few sources are sent to all tasks, too many are joined by a shuffle."""
+    rows = [(i, "w " * (i % 90), "ab"[i % 2] if i % 5 else None) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sent = mix(docs)
+    assert "Exchange hashpartitioning" not in sent._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(mixing, "SENT_BYTES", 0)
+    assert Counter(mix(docs).collect()) == Counter(sent.collect())
+
+
 def test_a_crowded_shard_is_not_searched_in_one_task():
     """Made-up codes, all within four bits of each other."""
     codes = np.array([1 << a | 1 << b for a in range(64) for b in range(a)], np.uint64)

@@ -177,6 +177,22 @@ def test_votes_find_the_bad_texts_without_labels():
     assert model.of_votes((1, 1)) > 0.5 > model.of_votes((-1, -1))
 
 
+def test_votes_reject_low_quality_that_is_long_and_varied(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    labels = dict(spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality").collect())
+    passed = [r for r in queries.rule_verdicts(spark, folder).collect() if not r["base_failed"] and r["doc_id"] in labels]
+    low, high = ([r["kept"] for r in passed if labels[r["doc_id"]] == quality] for quality in (0, 1))
+    assert len(low) > 20 and sum(low) <= 0.1 * len(low)
+    assert sum(high) >= 0.99 * len(high)
+
+
+def test_a_common_harmless_trait_is_not_taken_for_low_quality():
+    """Made-up votes: a third of the texts repeat themselves a little, a few have faults that go together."""
+    patterns = [((1, 1, 1), 6000), ((1, 1, 0), 3000), ((-1, -1, 1), 250), ((-1, 0, 1), 50), ((-1, -1, 0), 100)]
+    model = quality_rules.VoteModel.estimate(patterns, ["symbols", "letters", "repeats"])
+    assert [model.of_votes(votes) > 0.5 for votes, _ in patterns] == [True, True, False, False, False]
+
+
 def test_empty_tables(spark, tmp_path):
     folder = save(documents(spark).limit(0), tmp_path)
     for job in (queries.rule_verdicts, queries.personal_data_spans, queries.passage_fingerprints):
