@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith.operators.profiling import count_findings
@@ -11,17 +11,24 @@ from ordersmith.operators.reports import quarantine_by_run
 MISMATCH_TOLERANCE = 0.01
 
 
+def has_bad_amount() -> Column:
+    return (F.col("total_amount") <= 0) | (F.col("usd_amount") <= 0)
+
+
+def has_usd_mismatch() -> Column:
+    return F.abs(F.col("total_amount") * F.col("exchange_rate_used") - F.col("usd_amount")) > MISMATCH_TOLERANCE
+
+
 def bad_amounts(facts: DataFrame) -> DataFrame:
     """Facts whose source or USD amount is zero or negative."""
-    return facts.filter((F.col("total_amount") <= 0) | (F.col("usd_amount") <= 0)).select(
+    return facts.filter(has_bad_amount()).select(
         "order_id", "total_amount", "usd_amount"
     )
 
 
 def usd_mismatch(facts: DataFrame) -> DataFrame:
     """Facts whose USD amount is more than a cent from amount times rate."""
-    gap = F.abs(F.col("total_amount") * F.col("exchange_rate_used") - F.col("usd_amount"))
-    return facts.filter(gap > MISMATCH_TOLERANCE).select("order_id", "total_amount", "exchange_rate_used", "usd_amount")
+    return facts.filter(has_usd_mismatch()).select("order_id", "total_amount", "exchange_rate_used", "usd_amount")
 
 
 def orphan_orders(facts: DataFrame, dim: DataFrame) -> DataFrame:

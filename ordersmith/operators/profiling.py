@@ -9,7 +9,7 @@ require whole numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith.functions import is_blank_sql, leading_number, strip
@@ -35,19 +35,25 @@ def customer_gaps(raw_customers: DataFrame) -> DataFrame:
     ).select(*CUSTOMER_COLUMNS)
 
 
+def lacks_amount() -> Column:
+    return F.col("total_amount").isNull() | (leading_number(F.col("total_amount")) <= 0)
+
+
+def has_order_gap() -> Column:
+    missing = F.col("order_id").isNull() | F.col("customer_id").isNull() | F.col("order_date").isNull()
+    return missing | is_blank_sql(F.col("currency"))
+
+
 def bad_amounts(raw_orders: DataFrame) -> DataFrame:
     """Orders whose amount is null or whose leading number is at most 0."""
     o = _orders(raw_orders)
-    return o.filter(F.col("total_amount").isNull() | (leading_number(F.col("total_amount")) <= 0)).select(*ORDER_COLUMNS)
+    return o.filter(lacks_amount()).select(*ORDER_COLUMNS)
 
 
 def order_gaps(raw_orders: DataFrame) -> DataFrame:
     """Orders missing an order id, customer number or date, or with a blank currency."""
     o = _orders(raw_orders)
-    return o.filter(
-        F.col("order_id").isNull() | F.col("customer_id").isNull() | F.col("order_date").isNull()
-        | is_blank_sql(F.col("currency"))
-    ).select(*ORDER_COLUMNS)
+    return o.filter(has_order_gap()).select(*ORDER_COLUMNS)
 
 
 def bad_rates(raw_rates: DataFrame) -> DataFrame:

@@ -26,10 +26,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordersmith import schemas as S
+from ordersmith.operators import audit, profiling
 from ordersmith.operators import customers as customer_ops
 from ordersmith.operators import orders as order_ops
 from ordersmith.operators import rates as rate_ops
@@ -59,6 +60,8 @@ class Batch:
     customers: DataFrame
     classified: DataFrame
     has_status: bool = True
+    #: What :func:`order_counts` names, if counted while the orders were staged.
+    counted: dict[str, int | None] | None = None
 
     def valid_orders(self) -> DataFrame:
         """Valid orders to load; without a status in the source, the batch has no status column,
@@ -106,6 +109,7 @@ def build_batch(
     With ``since``, the batch has only the orders that arrived after it, judged against all others.
     """
     spark = snapshot.orders.sparkSession
+    counted = None
     customers = customer_ops.clean_customers(snapshot.customers)
     if stage_to:
         customers.write.mode("errorifexists").parquet(f"{stage_to}/customers")
@@ -116,9 +120,10 @@ def build_batch(
     classified = arrived_after(classified, since)
     classified = classified.select(*_classified_columns(classified))
     if stage_to:
-        classified.write.mode("errorifexists").parquet(f"{stage_to}/classified_orders")
-        classified = spark.read.parquet(f"{stage_to}/classified_orders")
-    return Batch(customers, classified, has_status="status" in snapshot.orders.columns)
+        staged = Observation()
+        classified.observe(staged, *order_counts()).write.mode("errorifexists").parquet(f"{stage_to}/classified_orders")
+        classified, counted = spark.read.parquet(f"{stage_to}/classified_orders"), staged.get
+    return Batch(customers, classified, "status" in snapshot.orders.columns, counted)
 
 
 def not_null_violations(df: DataFrame, table: str) -> DataFrame:
@@ -140,28 +145,51 @@ def check_not_null(df: DataFrame, table: str) -> None:
         raise LoadRefusedError(f"{table} batch has nulls in not-null columns: {detail}")
 
 
-def batch_stats(batch: Batch):
-    """One pass over each staged table: row counts, the smallest reject sequence and the
-    null counts of every NOT NULL column of the rows to load."""
+def order_counts() -> list[Column]:
+    """Counts over classified orders: outcomes, the smallest reject sequence, findings of the source
+    checks that look at one row, and nulls in every NOT NULL column of the rows to load."""
     valid = F.col("rejection_reason").isNull()
     columns = order_ops.valid_order_columns()
-    order_aggs = [
+    return [
         F.count_if(valid).alias("valid"),
         F.count_if(~valid).alias("rejected"),
         F.min(F.when(~valid, F.col("_src_seq"))).alias("min_reject_seq"),
+        F.count_if(profiling.lacks_amount()).alias("check:bad_amounts"),
+        F.count_if(profiling.has_order_gap()).alias("check:order_gaps"),
         *[F.count_if(valid & columns[c].isNull()).alias(f"null:{c}") for c in S.not_null_columns(S.FCT_ORDERS)],
     ]
-    orders = batch.classified.agg(*order_aggs).first()
+
+
+def write_facts(warehouse: Warehouse, run_id: str, facts: DataFrame) -> dict[str, int]:
+    """Write a run's facts; returns the findings of the audits that look at one fact, counted on the way.
+
+    The counts belong to the writing tasks themselves, so one that is repeated counts once.
+    """
+    written = Observation()
+    checks = {"invalid_order_amounts": audit.has_bad_amount(), "invalid_usd_calculations": audit.has_usd_mismatch()}
+    counts = [F.count_if(finding).alias(name) for name, finding in checks.items()]
+    warehouse.write_run_table(S.FCT_ORDERS, run_id, facts.observe(written, *counts))
+    return written.get
+
+
+def write_findings(warehouse: Warehouse, run_id: str, findings: dict[str, int]) -> None:
+    rows = warehouse.spark.createDataFrame(sorted(findings.items()), "check_name string, findings bigint")
+    warehouse.write_run_table(S.WRITE_CHECKS, run_id, rows)
+
+
+def batch_stats(batch: Batch) -> tuple[int, dict[str, int | None]]:
+    """The number of customers and the counts of orders; refuses nulls in NOT NULL columns."""
+    orders = batch.counted or batch.classified.agg(*order_counts()).first().asDict()
     customer_aggs = [F.count(F.lit(1)).alias("rows")] + [
         F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in S.not_null_columns(S.DIM_CUSTOMERS)
     ]
-    customers = batch.customers.agg(*customer_aggs).first()
+    customers = batch.customers.agg(*customer_aggs).first().asDict()
     for table, row in ((S.DIM_CUSTOMERS, customers), (S.FCT_ORDERS, orders)):
-        bad = {k.split(":", 1)[1]: v for k, v in row.asDict().items() if k.startswith("null:") and v}
+        bad = {k.split(":", 1)[1]: v for k, v in row.items() if k.startswith("null:") and v}
         if bad:
             detail = ", ".join(f"{c}={n}" for c, n in bad.items())
             raise LoadRefusedError(f"{table} batch has nulls in not-null columns: {detail}")
-    return customers["rows"], orders["valid"], orders["rejected"], orders["min_reject_seq"]
+    return customers["rows"], orders
 
 
 def orphan_customers(orders: DataFrame, incoming: DataFrame, stored: DataFrame) -> DataFrame:
@@ -250,7 +278,8 @@ def atomic_load(
         customers = batch.customers
         orders = batch.valid_orders()
         rejected = batch.rejected_orders()
-        n_customers, n_valid, n_rejected, min_seq = batch_stats(batch)
+        n_customers, counts = batch_stats(batch)
+        n_valid, n_rejected, min_seq = counts["valid"], counts["rejected"], counts["min_reject_seq"]
         current = warehouse.at_latest()
         stored_dim = current.dim_customers()
         stored_facts = current.fct_orders()
@@ -260,7 +289,9 @@ def atomic_load(
 
         warehouse.write_run_table(S.DIM_CUSTOMERS, run_id, upsert(stored_dim, customers, "customer_id", S.DIM_CUSTOMERS))
         step("dim_customers")
-        warehouse.write_run_table(S.FCT_ORDERS, run_id, upsert(stored_facts, orders, "order_id", S.FCT_ORDERS))
+        in_source = {name.split(":", 1)[1]: n for name, n in counts.items() if name.startswith("check:")}
+        in_facts = write_facts(warehouse, run_id, upsert(stored_facts, orders, "order_id", S.FCT_ORDERS))
+        write_findings(warehouse, run_id, in_source | in_facts)
         step("fct_orders")
         report = reports.clv_report(
             warehouse.read_run_table(S.DIM_CUSTOMERS, run_id), warehouse.read_run_table(S.FCT_ORDERS, run_id), ordered=False

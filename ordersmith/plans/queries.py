@@ -286,6 +286,16 @@ def etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return etl.summary_frame(spark, summary)
 
 
+def write_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Findings in the orders and facts of one whole run, counted while it wrote them; none if it failed."""
+    wh = _fresh_warehouse(spark, tables_dir)
+    try:
+        etl.etl_run(wh, specs_in_folder(tables_dir))
+    except (ValueError, FileNotFoundError):
+        pass  # the run has logged its failure and published nothing
+    return wh.write_checks().select("check_name", "findings")
+
+
 def etl_incremental_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One run that loads only the orders that arrived since the last successful one; its summary row.
 

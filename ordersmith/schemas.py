@@ -100,7 +100,16 @@ FACT_CHANGES_SCHEMA = _struct([
     ("new_usd", T.DoubleType(), False),
 ])
 
+# Findings of checks that were counted while a run wrote its tables.
+WRITE_CHECKS = "write_checks"
+WRITE_CHECKS_SCHEMA = _struct([
+    ("run_id", T.StringType(), False),
+    ("check_name", T.StringType(), False),
+    ("findings", T.LongType(), False),
+])
+
 WAREHOUSE_SCHEMAS = {
+    WRITE_CHECKS: WRITE_CHECKS_SCHEMA,
     FACT_CHANGES: FACT_CHANGES_SCHEMA,
     CLV_REPORT: CLV_REPORT_SCHEMA,
     DIM_CUSTOMERS: DIM_CUSTOMERS_SCHEMA,

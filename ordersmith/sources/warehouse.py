@@ -198,9 +198,16 @@ class Warehouse:
 
     def fact_changes(self) -> DataFrame:
         """Rates and USD amounts changed by maintenance runs, with the run."""
-        written = self._run_partitions(S.FACT_CHANGES)
+        return self._of_successful_runs(S.FACT_CHANGES)
+
+    def write_checks(self) -> DataFrame:
+        """Findings per check and run, as counted while the run wrote its tables."""
+        return self._of_successful_runs(S.WRITE_CHECKS)
+
+    def _of_successful_runs(self, table: str) -> DataFrame:
+        written = self._run_partitions(table)
         if written is None:
-            return self._empty(S.FACT_CHANGES)
+            return self._empty(table)
         return written.join(self.successful_runs().select("run_id"), "run_id", "left_semi")
 
     def table(self, name: str) -> DataFrame:
@@ -230,7 +237,7 @@ class Warehouse:
 
     def read_run_table(self, table: str, run_id: str) -> DataFrame:
         path = self.snapshot_path(table, run_id)
-        if table in (S.ETL_QUARANTINE, S.ETL_RUN_LOG, S.FACT_CHANGES):
+        if table in (S.ETL_QUARANTINE, S.ETL_RUN_LOG, S.FACT_CHANGES, S.WRITE_CHECKS):
             schema = S.WAREHOUSE_SCHEMAS[table]
             df = self.spark.read.schema(_with_run_id(schema)).option("basePath", f"{self.root}/{table}").parquet(path)
             return df.select(*schema.fieldNames())
