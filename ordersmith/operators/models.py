@@ -14,14 +14,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersmith.functions.money import COMPLETED_STATUS, cents
-from ordersmith.session import shared_dir
+from ordersmith.session import new_work_dir, shared_dir
 
 FINAL_NEGATIVE = ("CANCELLED", "REFUNDED")
 OPEN_STATUSES = ("PENDING", "SHIPPED")
@@ -120,12 +120,12 @@ def completion_propensity(facts: DataFrame, open_orders: DataFrame) -> Propensit
         inner_fit = train_x
     best = None
     for reg in REG_GRID:
-        model = Pipeline(stages=[*stages, LogisticRegression(regParam=reg, elasticNetParam=0.0)]).fit(inner_fit)
+        model = _fitted(stages, reg, inner_fit)
         loss = _log_loss(model.transform(inner_val), _p1())
         if best is None or loss < best[0]:
             best = (loss, reg)
     reg = best[1]
-    model = Pipeline(stages=[*stages, LogisticRegression(regParam=reg, elasticNetParam=0.0)]).fit(train_x)
+    model = _fitted(stages, reg, train_x)
 
     holdout_loss = _log_loss(model.transform(holdout_x), _p1())
     constant_loss = _log_loss(holdout, F.lit(base_rate))
@@ -134,6 +134,18 @@ def completion_propensity(facts: DataFrame, open_orders: DataFrame) -> Propensit
     return PropensityResult(predictions, holdout_loss, constant_loss, base_rate, reg)
 
 
+def _fitted(stages: list, reg: float, rows: DataFrame) -> PipelineModel:
+    """The stages and a regression, fitted to ``rows``.
+
+    The regression is stored and read back: a fresh one holds its training summary and with that the
+    session, which can't be sent to tasks once any job of the session has observed metrics.
+    """
+    fitted = Pipeline(stages=[*stages, LogisticRegression(regParam=reg, elasticNetParam=0.0)]).fit(rows)
+    path = new_work_dir(rows.sparkSession, "regression")
+    fitted.stages[-1].save(path)
+    return PipelineModel([*fitted.stages[:-1], LogisticRegressionModel.load(path)])
+
+
 def _p1():
     from pyspark.ml.functions import vector_to_array
 

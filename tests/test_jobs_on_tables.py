@@ -8,6 +8,8 @@ import math
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from ordersmith.operators import models as M
 from ordersmith.plans import expected_sql as R
@@ -103,6 +105,20 @@ def test_propensity_scores_open_orders_and_is_evaluated_on_held_out_facts(spark,
     assert result.holdout_log_loss <= result.constant_log_loss * 1.01
 
 
+def test_propensity_in_a_session_that_has_observed_metrics(spark):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()
+    # Made-up orders: all with a known end but every sixth, which is open.
+    status = F.when(F.col("id") % 6 == 0, "PENDING").when(F.col("id") % 3 == 1, "CANCELLED").otherwise("COMPLETED")
+    orders = spark.range(120).select(
+        F.col("id").alias("order_id"), (F.col("id") % 7).alias("customer_id"), F.lit("USD").alias("currency"),
+        F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("order_date"),
+        status.alias("status"), (F.col("id") + 1.0).alias("usd_amount"),
+    )
+    scored = M.completion_propensity(orders, orders).predictions.collect()
+    assert sorted(r["order_id"] for r in scored) == list(range(0, 120, 6))
+    assert all(0 < r["p_completed"] < 1 for r in scored)
+
+
 def test_forecast_matches_brute_force(spark, sf001):
     facts = pd.read_parquet(f"{sf001}/fct_orders.parquet")
     dim = pd.read_parquet(f"{sf001}/dim_customers.parquet")
