@@ -108,11 +108,12 @@ def passage_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir).select("doc_id", text.alias("text"), F.xxhash64(text).alias("tie"))
     third = F.floor(F.char_length("text") / 3).cast("int")
     edited = F.concat(F.left("text", F.char_length("text") - third), F.left("next.text", third))
-    pairs = winnowing.with_next(docs, "doc_id", "tie", "next").select(
+    marks = {"marks": winnowing.fingerprint(F.col("text"))}
+    pairs = winnowing.with_next(docs, "doc_id", "tie", "next", marks).select(
         "doc_id",
         F.char_length("text").cast("long").alias("n_chars"),
-        winnowing.fingerprint(F.col("text")).alias("marks"),
-        winnowing.fingerprint(F.col("next.text")).alias("next_marks"),
+        "marks",
+        F.col("next.marks").alias("next_marks"),
         edited.alias("edited"),
     )
     return pairs.withColumn("edited_marks", winnowing.fingerprint(F.col("edited"))).select(

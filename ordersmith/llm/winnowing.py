@@ -29,26 +29,24 @@ def fingerprint(text: Column, gram: int = 3, window: int = 8) -> Column:
     A text with fewer pieces or hashes than asked for has one; a null or blank text has none.
     """
 
-    def spread(n: Column) -> Column:
-        return F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-
     pieces = F.regexp_extract_all(text, F.lit(PIECE), F.lit(1))
     hashes = F.transform(pieces, lambda piece: F.xxhash64(piece))
 
     def grams(h: Column) -> Column:
-        def at(i: Column) -> Column:
-            joined = F.xxhash64(*[F.get(h, i - 1 + k) for k in range(gram)])
-            return joined.bitwiseAND(F.lit(-PLACES)).bitwiseOR(F.lit(PLACES - 1) - i % PLACES)
+        def at(first: Column, i: Column) -> Column:
+            joined = F.xxhash64(first, *[F.get(h, i + k) for k in range(1, gram)])
+            return joined.bitwiseAND(F.lit(-PLACES)).bitwiseOR(F.lit(PLACES - 1) - (i + 1) % PLACES)
 
-        return F.transform(spread(F.size(h) - gram + 1), at)
+        return F.transform(F.slice(h, 1, F.greatest(F.size(h) - gram + 1, F.lit(1))), at)
 
     def smallest(g: Column, reach: int) -> Column:
         """From the smallest of ``reach`` successive numbers to that of twice as many, up to the window."""
         if reach == window:
             return g
         step = min(reach, window - reach)
+        rest = F.size(g) - step
         return _with(
-            F.transform(spread(F.size(g) - step), lambda i: F.least(F.get(g, i - 1), F.get(g, i - 1 + step))),
+            F.zip_with(F.slice(g, 1, rest), F.slice(g, 1 + step, rest), lambda a, b: F.least(a, b)),
             lambda wider: smallest(wider, reach + step),
         )
 
@@ -77,14 +75,18 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda v: F.lower(F.lpad(F.hex(v), 16, "0"))), "")
 
 
-def with_next(rows: DataFrame, id_col: str, tie_col: str, next_col: str) -> DataFrame:
+def with_next(rows: DataFrame, id_col: str, tie_col: str, next_col: str, derived: dict[str, Column] | None = None) -> DataFrame:
     """Each row with struct ``next_col``: the row that follows it in descending order of id.
 
     After the last row comes the first.  Null ids come last; equal ids, and rows without one, are in
     the order of ``tie_col``, a 64-bit hash.  The rows are divided into ranges of ids of about equal
     size, eight times as many as the session has shuffle partitions, so that each task gets about as many
     as the others; only one row of each is handed to the range before.
+
+    ``derived`` adds columns, by name, to each row and to ``next_col``.  They are worked out once for each
+    row, after the shuffle.
     """
+    derived = derived or {}
     ranges = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(rows.agg(F.percentile_approx(id_col, shares, 10 * ranges)).first()[0] or []))
@@ -92,16 +94,20 @@ def with_next(rows: DataFrame, id_col: str, tie_col: str, next_col: str) -> Data
     by_tie = F.lit(len(cuts) + 129) + F.shiftright(tie_col, 56)
     order = Window.partitionBy("range").orderBy(F.col(id_col).desc_nulls_last(), tie_col)
     place = F.when(F.col(id_col).isNull(), by_tie).otherwise(by_id).cast("int")
-    this = F.struct(*[F.col(c) for c in rows.columns])
-    placed = rows.withColumn("range", place).select("*", F.lead(this).over(order).alias("follows"))
+    columns = [*rows.columns, *derived]
+    # The texts that follow are found first, as nothing derived is needed for them.
+    placed = rows.withColumn("range", place)
+    placed = placed.select("*", *[F.lead(F.struct(c)).over(order).alias(f"next {c}") for c in rows.columns])
+    placed = placed.withColumns(derived)
+    placed = placed.select("*", *[F.lead(F.struct(c)).over(order).alias(f"next {c}") for c in derived])
     keys = rows.select(place.alias("range"), id_col, tie_col).withColumn("nth", F.row_number().over(order)).filter("nth = 1")
     keys = keys.select("range", F.col(id_col).alias("i"), F.col(tie_col).alias("t"))  # one row per range
     heads = rows.join(F.broadcast(keys), F.col(id_col).eqNullSafe(F.col("i")) & (F.col(tie_col) == F.col("t")))
-    heads = heads.select("range", this.alias("head")).dropDuplicates(["range"])
+    heads = heads.dropDuplicates(["range"]).withColumns(derived).select("range", F.struct(*columns).alias("head"))
     in_turn = Window.orderBy("range")
     onward = heads.select(
         F.col("range").alias("r"), F.coalesce(F.lead("head").over(in_turn), F.first("head").over(in_turn)).alias("head")
     )
-    return placed.join(onward, F.col("range") == F.col("r")).select(
-        *rows.columns, F.coalesce("follows", "head").alias(next_col)
-    )
+    return placed.join(onward, F.col("range") == F.col("r")).select(*columns, F.struct(*[
+        F.when(F.col(f"next {c}").isNull(), F.col(f"head.{c}")).otherwise(F.col(f"next {c}.{c}")).alias(c) for c in columns
+    ]).alias(next_col))

@@ -153,6 +153,14 @@ def test_pieces(spark):
     assert pieces == ["to", "eightier", "😀bcdefgh", "bcdefghi", "ninepins"]
 
 
+def test_each_row_has_what_was_derived_for_the_next(spark):
+    rows = spark.createDataFrame([(i, "x" * i, i % 3) for i in range(1, 200)], "id long, text string, tie long")
+    found = winnowing.with_next(rows, "id", "tie", "next", {"size": F.length("text")}).collect()
+    assert sorted((r["id"], r["size"], r["next"]["id"], r["next"]["size"]) for r in found) == [
+        (i, i, i - 1 or 199, i - 1 or 199) for i in range(1, 200)
+    ]
+
+
 def test_edited_copies_end_in_the_next_document(spark, tables):
     ordered = sorted(((i, t) for i, t in texts(spark, tables) if i is not None), reverse=True)
     found = {}
