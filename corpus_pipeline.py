@@ -34,16 +34,14 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     if not profiles.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
 
-    def scored(rows: DataFrame) -> DataFrame:
-        size = F.length(F.bin(F.char_length("text")))
-        found = rows.select(F.struct("*").alias("doc"), profiles.of("text").alias("found"), size.alias("size"))
-        return found.withColumn("as_labelled", F.coalesce(F.col("doc.lang") == F.col("found.lang"), F.lit(False)))
-
-    share = min(1.0, 10_000 / max(1, docs.count()))
-    some = docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < share * 1_000_000)
-    least = scored(some).filter("as_labelled").groupBy(F.col("found.lang").alias("of"), F.col("size").alias("about"))
-    least = least.agg((F.percentile_approx("found.score", 0.01, 1000) / 2).alias("least"))
-    kept = scored(docs).filter((F.col("found.lang") != UNKNOWN) & (F.col("found.score") > 0))
+    size = F.length(F.bin(F.char_length("text")))
+    found = docs.select(F.struct("*").alias("doc"), profiles.of("text").alias("found"), size.alias("size"))
+    path = new_work_dir(spark, "language-scores")
+    found.withColumn("as_labelled", F.coalesce(F.col("doc.lang") == F.col("found.lang"), F.lit(False))).write.parquet(path)
+    scored = spark.read.parquet(path)
+    least = scored.filter("as_labelled").groupBy(F.col("found.lang").alias("of"), F.col("size").alias("about"))
+    least = least.agg((F.percentile_approx("found.score", 0.01) / 2).alias("least"))
+    kept = scored.filter((F.col("found.lang") != UNKNOWN) & (F.col("found.score") > 0))
     kept = kept.join(F.broadcast(least), (F.col("found.lang") == F.col("of")) & (F.col("size") == F.col("about")), "left")
     return kept.filter(F.col("as_labelled") | (F.col("found.score") >= F.coalesce("least", F.lit(0.0)))).select("doc.*")
 

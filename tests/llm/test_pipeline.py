@@ -29,6 +29,16 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(found)[:2] == [1, 3] and 9 in found and len(found) == len(set(found)) and not {2, 5, 8, None} & set(found)
 
 
+def test_few_labelled_documents_of_a_length_count_among_many_others(spark):
+    """Made-up documents: five lengths with one labelled document each, and one that is half noise."""
+    rare = [(10 * i + j, half * 2**i, "en" if j else None) for i in range(2, 7) for j, half in enumerate([LINE + " " + "qzx " * 22, (LINE + " ") * 2])]
+    common = spark.range(1000, 31_000).select(F.col("id").alias("doc_id"), F.lit(LINE).alias("text"), F.lit("en").alias("lang"))
+    docs = common.union(spark.createDataFrame(rare, "doc_id long, text string, lang string"))
+    kept = corpus_pipeline.with_language(spark, docs, "")
+    assert kept.columns == docs.columns and kept.count() == 30_005
+    assert {r["doc_id"] for r in kept.filter("doc_id < 1000").collect()} == {i for i, _, lang in rare if lang}
+
+
 def test_personal_data_is_masked_and_nothing_else(spark):
     docs = documents(spark).withColumn("n_chars", F.lit(-1).cast("long"))
     before = Counter(r["doc_id"] for r in docs.collect())
