@@ -8,9 +8,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
+
 from ordersmith.operators import customers as C
 from ordersmith.operators import orders as O
 from ordersmith.operators import rates as R
+from ordersmith.operators.joins import flag_join
+from ordersmith.plans import queries as Q
 from ordersmith.sources.raw import MissingColumnsError
 from tests.conftest import text_frame
 
@@ -194,3 +198,17 @@ def test_partitioning_does_not_change_results(spark):
     a = sorted(O.classify(raw, rates(spark, []), known).select("_src_seq", "rejection_reason").collect())
     b = sorted(O.classify(raw.repartition(13), rates(spark, []), known).select("_src_seq", "rejection_reason").collect())
     assert a == b
+
+
+def test_orders_stay_in_place_while_few_keys_break_a_rule(spark, sf001):
+    plan = Q.rejected_orders(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_flags_are_the_same_for_few_and_for_many_keys(spark, most):
+    rows = spark.createDataFrame([(1, 5), (2, 5), (3, None), (4, 6), (5, 7)], "n long, key long")
+    flagged = spark.createDataFrame([(5, "a"), (7, "b"), (9, "c")], "key long, flag string")
+    found = flag_join(rows, F.col("key"), flagged, "key", F.col("n"), most)
+    assert found.columns == ["n", "key", "flag"]
+    assert sorted(map(tuple, found.collect())) == [(1, 5, "a"), (2, 5, "a"), (3, None, None), (4, 6, None), (5, 7, "b")]
