@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordersmith.functions import is_blank_sql, leading_number, strip
 from ordersmith.functions.text import sql_currency_key
-from ordersmith.operators.joins import spread_join
+from ordersmith.operators.joins import flag_join
 from ordersmith.operators.orders import with_status
 from ordersmith.schemas import ORDER_TEXT_COLUMNS
 
@@ -64,11 +64,16 @@ def bad_rates(raw_rates: DataFrame) -> DataFrame:
 
 
 def orphan_orders(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
-    """Orders whose customer number text equals no raw customer record's (null included)."""
+    """Orders whose customer number text equals no raw customer record's (null included).
+
+    The numbers without a record are few beside the orders, so the orders stay where they are read.
+    """
     o = _orders(raw_orders)
-    ids = raw_customers.select(F.col("customer_id").alias("_cid")).filter(F.col("_cid").isNotNull()).distinct()
-    spread = F.col("_src_seq").cast("string")
-    return spread_join(o, F.col("customer_id"), ids, "_cid", "left_anti", spread).select(*ORDER_COLUMNS)
+    number = F.col("customer_id")
+    numbers = o.select(number).filter(number.isNotNull()).distinct()
+    unmatched = numbers.join(raw_customers.select(number), "customer_id", "left_anti").withColumn("_orphan", F.lit(True))
+    flagged = flag_join(o, number, unmatched, "customer_id", F.col("_src_seq").cast("string"))
+    return flagged.filter(number.isNull() | F.col("_orphan")).select(*ORDER_COLUMNS)
 
 
 def duplicate_customers(raw_customers: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ordersmith.operators import profiling
 from ordersmith.plans import queries as Q
 
 PLANNED = [
@@ -49,4 +50,20 @@ def test_sources_are_spread_only_when_asked(spark, tmp_path):
     path = str(tmp_path / "rates")
     spark.createDataFrame([("2023-01-01", "EUR", "1.1")], "date string, currency string, rate_to_usd string").coalesce(1).write.parquet(path)
     assert "RoundRobin" not in _plan(read_source(spark, S.EXCHANGE_RATES, SourceSpec(path)))
-    assert "RoundRobinPartitioning(3)" in _plan(read_source(spark, S.EXCHANGE_RATES, SourceSpec(path, spread=3)))
\ No newline at end of file
+    assert "RoundRobinPartitioning(3)" in _plan(read_source(spark, S.EXCHANGE_RATES, SourceSpec(path, spread=3)))
+
+def test_orphan_orders_leave_the_orders_where_they_are_read(spark):
+    """One customer may have a large share of the orders, so they must not be shuffled by customer."""
+    rows = [(1, "1", "5"), (2, "2", "5"), (3, "3", None), (4, "4", " 5"), (5, "5", "6"), (5, "5", "6")]
+    columns = "_src_seq bigint, order_id string, customer_id string"
+    orders = spark.createDataFrame(rows, columns).selectExpr("*", "'' order_date", "'1' total_amount", "'USD' currency")
+    customers = spark.createDataFrame([("5",), ("5",), (None,)], "customer_id string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = profiling.orphan_orders(orders, customers)
+        plan = _plan(found)
+        assert sorted(r["_src_seq"] for r in found.collect()) == [3, 4, 5, 5]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
