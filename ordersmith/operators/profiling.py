@@ -127,26 +127,22 @@ def count_findings(checks: dict[str, DataFrame]) -> DataFrame:
 def raw_column_profile(frames: dict[str, tuple[DataFrame, tuple[str, ...]]]) -> DataFrame:
     """Rows, nulls, Unicode-blank values and exact distinct values of every text column.
 
-    One aggregation pass per table; distinct counts are exact.
+    Distinct counts are exact.  Each column is aggregated on its own, reading only that column, so a
+    task holds the distinct values of one column at a time and no row is repeated for each column.
     """
     parts = []
     for table, (df, columns) in frames.items():
-        present = [c for c in columns if c in df.columns]
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, c in enumerate(present):
-            col = F.col(c)
-            aggs += [
-                F.count_if(col.isNull()).alias(f"_n{i}"),
-                F.count_if(col.isNotNull() & (strip(col) == F.lit(""))).alias(f"_b{i}"),
-                F.count_distinct(col).alias(f"_d{i}"),
-            ]
-        stats = df.agg(*aggs)
-        stack = ", ".join(f"'{c}', _n{i}, _b{i}, _d{i}" for i, c in enumerate(present))
-        parts.append(stats.selectExpr(
-            f"'{table}' as table_name",
-            f"stack({len(present)}, {stack}) as (column_name, null_count, blank_count, distinct_count)",
-            "_rows as rows",
-        ))
+        for c in columns:
+            if c in df.columns:
+                col = F.col(c)
+                parts.append(df.select(col).agg(
+                    F.lit(table).alias("table_name"),
+                    F.lit(c).alias("column_name"),
+                    F.count(F.lit(1)).alias("rows"),
+                    F.count_if(col.isNull()).alias("null_count"),
+                    F.count_if(col.isNotNull() & (strip(col) == F.lit(""))).alias("blank_count"),
+                    F.count_distinct(col).alias("distinct_count"),
+                ))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

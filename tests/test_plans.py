@@ -67,3 +67,10 @@ def test_orphan_orders_leave_the_orders_where_they_are_read(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
+def test_column_profile_does_not_multiply_rows(spark):
+    df = spark.createDataFrame([("a", None), ("a", " "), ("b", "x")], "p string, q string")
+    found = profiling.raw_column_profile({"t": (df, ("p", "q", "absent"))})
+    assert "Expand" not in _plan(found)
+    assert sorted(map(tuple, found.collect())) == [("t", "p", 3, 0, 0, 2), ("t", "q", 3, 1, 1, 2)]
