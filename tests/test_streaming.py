@@ -136,3 +136,19 @@ def test_backfill_preview_of_proposed_rates(spark):
     ]
     current = text_frame(spark, ["date", "currency", "rate_to_usd"], [("2023-03-02", "gbp", "1.9"), ("2023-03-01", "GBP", "1.8")])
     assert [tuple(r) for r in Q.rate_backfill_overlaps(proposed, current).collect()] == [("GBP", dt.date(2023, 3, 2), 1, 2.0, 1.9)]
+
+
+def test_orders_are_judged_where_they_are_and_a_repeated_batch_counts_once(spark):
+    """One customer may have a large share of a batch, so it must not be shuffled by customer."""
+    state, _, _, work = _setup(spark)
+    batch = _orders(spark, ARRIVALS[0])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in state._judged(batch)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    state._add(batch, 0)
+    state._add(batch, 0)
+    state._judged(_orders(spark, ARRIVALS[1])).write.parquet(f"{work}/arrivals/batch=1/attempt=stopped")
+    assert sorted(r["_src_seq"] for r in state.current().collect()) == [1, 2, 3]
