@@ -152,3 +152,16 @@ def test_orders_are_judged_where_they_are_and_a_repeated_batch_counts_once(spark
     state._add(batch, 0)
     state._judged(_orders(spark, ARRIVALS[1])).write.parquet(f"{work}/arrivals/batch=1/attempt=stopped")
     assert sorted(r["_src_seq"] for r in state.current().collect()) == [1, 2, 3]
+
+
+def test_a_repeated_id_withdraws_orders_without_shuffling_them(spark):
+    state, *_ = _setup(spark)
+    state._add(_orders(spark, ARRIVALS[0] + ARRIVALS[2]), 0)
+    spark.createDataFrame([(1,), (1,)], "_oid bigint").write.parquet(f"{state.state_dir}/repeated_ids")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in state.current()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(r["_src_seq"] for r in state.current().filter("rejection_reason = 'duplicate_order_id'").collect()) == [1, 6]
