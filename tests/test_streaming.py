@@ -6,6 +6,7 @@ The arriving order rows are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from ordersmith import schemas as S
 from ordersmith.operators import customers as C
@@ -165,3 +166,12 @@ def test_a_repeated_id_withdraws_orders_without_shuffling_them(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert sorted(r["_src_seq"] for r in state.current().filter("rejection_reason = 'duplicate_order_id'").collect()) == [1, 6]
+
+
+def test_counted_ids_are_kept_on_disk(spark):
+    """On the heap they would take memory for good, more with every order."""
+    state, _, _, work = _setup(spark)
+    _orders(spark, ARRIVALS[0]).write.parquet(f"{work}/landing/part-0")
+    state.run(I.file_stream(spark, f"{work}/landing/*"))
+    written = {f.suffix for f in Path(work, "checkpoints", "repeated_ids", "state").rglob("*") if f.is_file()}
+    assert ".zip" in written and ".delta" not in written
