@@ -8,9 +8,9 @@ from ordersmith import schemas as S
 from ordersmith.operators import audit, profiling
 from ordersmith.operators.quality import arrived_after, watermark
 from ordersmith.plans import maintenance
-from ordersmith.plans.etl import etl_run
+from ordersmith.plans.etl import Batch, build_batch, etl_run, order_counts
 from ordersmith.session import new_work_dir
-from ordersmith.sources.raw import extract_snapshot, specs_in_folder
+from ordersmith.sources.raw import Snapshot, extract_snapshot, specs_in_folder
 from ordersmith.sources.warehouse import Warehouse
 
 
@@ -58,3 +58,16 @@ def test_made_up_facts_with_wrong_amounts(spark):
     rates = spark.createDataFrame([], "date string, currency string, rate_to_usd string")
     maintenance.restate(wh, rates, "as-it-was")
     assert found(wh, "as-it-was") == by_scan(wh)
+
+
+def test_staged_orders_hold_each_value_once(spark):
+    """The made-up orders are one valid, one with a bad amount and one without an id."""
+    rows = [(1, "1", "7", "2024-02-01", "10", "usd", "OPEN"), (2, "2", "7", "2024-02-01", "-1", "USD", None), (3, None, "7", "x", "1", "USD", "OPEN")]
+    orders = spark.createDataFrame(rows, "_src_seq bigint, order_id string, customer_id string, order_date string, total_amount string, currency string, status string")
+    customers = spark.createDataFrame([(1, "7", "A", None, None, "2020-01-01")], "_src_seq bigint, customer_id string, full_name string, email string, phone string, signup_date string")
+    snapshot = Snapshot(customers, orders, spark.createDataFrame([], "date string, currency string, rate_to_usd string"))
+    staged, whole = build_batch(snapshot, new_work_dir(spark, "staged")), build_batch(snapshot)
+    for read in (Batch.valid_orders, Batch.rejected_orders):
+        assert sorted(read(staged).collect()) == sorted(read(whole).collect())
+    assert staged.counted == whole.classified.agg(*order_counts()).first().asDict()
+    assert staged.classified.filter("total_amount is not null and _amount is not null").count() == 0
